@@ -113,3 +113,27 @@ def band_pairs(left: DataFrame, left_key: str, left_time: str, right: DataFrame,
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("_lb") == F.col("_rb"))
     close = F.abs(micros(left_time) - micros(right_time)) <= F.lit(width_micros)
     return lft.join(rgt, cond).filter(close).drop("_lb", "_rb")
+
+
+def nearest(probes: DataFrame, probe_key: str, probe_time: str, events: DataFrame, event_key: str,
+            event_time: str, values: list[str], name: str = "_near", upper: str | None = None,
+            bucket: int = HOUR) -> DataFrame:
+    """Add the event nearest in time (either direction) as struct column ``name``.
+
+    The previous event (at or before the probe time) wins ties. With ``upper``, events after that
+    probe column are not candidates. Both neighbours come from :func:`asof`.
+    """
+    prev = asof(probes, probe_key, probe_time, events, event_key, event_time,
+                {"_nb_prev": (None, values)}, direction="backward", bucket=bucket)
+    both = asof(prev, probe_key, probe_time, events, event_key, event_time,
+                {"_nb_next": (None, values)}, direction="forward", strict=True, bucket=bucket)
+    nxt = F.col("_nb_next")
+    if upper is not None:
+        nxt = F.when(F.col("_nb_next.t") <= F.col(upper), nxt)
+    d_prev = micros(probe_time) - micros(F.col("_nb_prev.t"))
+    d_next = micros(nxt.getField("t")) - micros(probe_time)
+    chosen = (F.when(F.col("_nb_prev").isNull(), nxt)
+              .when(nxt.isNull(), F.col("_nb_prev"))
+              .when(d_next < d_prev, nxt)
+              .otherwise(F.col("_nb_prev")))
+    return both.withColumn(name, chosen).drop("_nb_prev", "_nb_next")
