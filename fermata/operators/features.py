@@ -93,18 +93,21 @@ def settled_window(grid: DataFrame, control_log: DataFrame, settle_hours: float
                                   add_hours("cutoff", -lookback_hours)).alias("window_start"))
 
 
-def stable_gap(settled: DataFrame, pill: DataFrame, controller: DataFrame) -> DataFrame:
+def stable_gap(settled: DataFrame, pill: DataFrame, controller: DataFrame,
+               no_lookahead: bool = False) -> DataFrame:
     """Mean pill-minus-controller temperature over pairs within 10 minutes in the settled window.
 
     Every pill reading in ``[window_start, cutoff]`` pairs with every controller reading at most
-    ten minutes away; the controller side is not bounded by the cutoff. Pairs with a NULL gap
-    count as points but not in the mean.
+    ten minutes away; the controller side is not bounded by the cutoff unless ``no_lookahead``
+    (as a backtest needs). Pairs with a NULL gap count as points but not in the mean.
     """
     left = in_window(settled.select(*KEY, "pill_id", "controller_id", "window_start"),
                      "pill_id", "window_start", "cutoff", pill_side(pill), "p_dev", "p_t",
                      bucket=2 * HOUR)
     pairs = band_pairs(left.select(*KEY, "controller_id", "p_t", "p_temp"), "controller_id", "p_t",
                        controller_side(controller), "c_dev", "c_t", TEN_MINUTES)
+    if no_lookahead:
+        pairs = pairs.filter(F.col("c_t") <= F.col("cutoff"))
     agg = pairs.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("stable_gap_points"),
         F.avg(F.col("p_temp") - F.col("c_temp")).cast("double").alias("stable_gap_c"))

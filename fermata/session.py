@@ -24,11 +24,16 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "fermata", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs in this package."""
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the jobs in this package.
+
+    In local mode all tasks run inside the driver JVM, so ``driver_memory`` is the memory the
+    jobs get; on a cluster it only sizes the driver, which never holds table data.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
