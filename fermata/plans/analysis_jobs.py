@@ -25,6 +25,7 @@ KEY = ft.KEY
 
 def analysis_features(inp: Inputs, grid: DataFrame, no_lookahead: bool = False) -> DataFrame:
     """Per grid row: latest values, staleness, trends, progress, gaps, stuck flag, estimate."""
+    grid = inp.keep(grid.select(*KEY, "start_date", "pill_id", "controller_id"))
     latest = ft.latest_values(grid, inp.pill, inp.controller)
     stale = ft.pill_staleness(grid, inp.pill)
     velocity = ft.gravity_velocity(grid, inp.pill)
@@ -45,7 +46,7 @@ def analysis_features(inp: Inputs, grid: DataFrame, no_lookahead: bool = False)
 
 
 def _classified(inp: Inputs, grid: DataFrame, no_lookahead: bool = False) -> DataFrame:
-    feats = analysis_features(inp, grid, no_lookahead)
+    feats = inp.keep(analysis_features(inp, grid, no_lookahead))
     batches = inp.t.batches.select("batch_id", "recipe_id", "beer_name")
     return ph.classify_phase(feats).join(batches, "batch_id", "left")
 
@@ -58,14 +59,15 @@ def _advice(inp: Inputs, grid: DataFrame, no_lookahead: bool = False) -> DataFra
 
 def classify_phase(spark: SparkSession, root: str) -> DataFrame:
     """One of seven phases and a stuck flag per batch and cutoff, by deterministic rules."""
-    c = _classified(Inputs(spark, root), Inputs(spark, root).grid)
+    inp = Inputs(spark, root, materialize=True)
+    c = _classified(inp, inp.grid)
     return c.select(*KEY, "phase", "stuck_flag", "velocity_sg_per_day", "attenuation_pct",
                     "current_gap_c", "pill_temp", "pill_stale_hours", "baseline_temp_c")
 
 
 def transition_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Whether a phase change is near, which comes next, and readiness to package."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     o = ph.transition_outlook(_classified(inp, inp.grid))
     return o.select(*KEY, "phase", "hours_in_phase", "approaching_transition", "next_phase",
                     "batch_ready_to_package")
@@ -73,7 +75,7 @@ def transition_outlook(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_target(spark: SparkSession, root: str) -> DataFrame:
     """Pill temperature to aim for before a rest or crash and the setpoint that reaches it."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     a = _advice(inp, inp.grid)
     return a.select(*KEY, "phase", "next_phase", "baseline_temp_c", "stable_gap_c", "current_target",
                     "recommended_pill_temp_c", "recommended_controller_target_c")
@@ -81,7 +83,7 @@ def recommend_target(spark: SparkSession, root: str) -> DataFrame:
 
 def pill_eta(spark: SparkSession, root: str) -> DataFrame:
     """Hours until the pill reaches the recommended temperature, and the arrival time."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     a = _advice(inp, inp.grid)
     return a.select(*KEY, "next_phase", "pill_temp", "ramp_c_per_hour", "recommended_pill_temp_c",
                     "eta_hours", "eta_at")
@@ -144,7 +146,7 @@ def snapshot(inp: Inputs, grid: DataFrame, with_series: bool = True) -> DataFram
 
 def fermentation_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The point-in-time snapshot per batch and daily cutoff that feeds analysis and reports."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     return snapshot(inp, inp.grid)
 
 
@@ -167,7 +169,7 @@ def backtest(inp: Inputs, step_hours: float = 12.0, start=None) -> DataFrame:
 
 def phase_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Analysis of every batch at every 12-hour cutoff, writing nothing back."""
-    return backtest(Inputs(spark, root))
+    return backtest(Inputs(spark, root, materialize=True))
 
 
 def status_at(inp: Inputs, as_of=None) -> DataFrame:
@@ -196,7 +198,7 @@ def status_at(inp: Inputs, as_of=None) -> DataFrame:
 
 def batch_status(spark: SparkSession, root: str) -> DataFrame:
     """Read-only status of active batches at the latest reading time."""
-    return status_at(Inputs(spark, root))
+    return status_at(Inputs(spark, root, materialize=True))
 
 
 def scheduled_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +207,7 @@ def scheduled_analysis(spark: SparkSession, root: str) -> DataFrame:
     Both sensor feeds are taken as stored (first delivery wins), active batches are analysed,
     each gets the phase-log row it would append and the silence alerts raised for it.
     """
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     status = status_at(inp)
     alerts = (health.silent_sensors(inp.t.batches, inp.t.pill_telemetry, inp.t.controller_telemetry, inp.until)
               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_silence_alerts")))

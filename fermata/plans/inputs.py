@@ -13,27 +13,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fermata.operators.grid import cutoff_grid, latest_time
+from fermata.session import checkpoint_dir
 from fermata.sources import payloads, readings
 from fermata.sources.tables import Tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str, until=None, step_hours: float = 24.0):
+    def __init__(self, spark: SparkSession, root: str, until=None, step_hours: float = 24.0,
+                 materialize: bool = False):
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
         self._until = until
         self.step_hours = step_hours
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a shared intermediate result when materializing.
+
+        The result is written to the session's checkpoint folder (shared storage on a cluster),
+        so later stages read it back instead of re-planning and recomputing its sub-plan, and a
+        lost executor does not force recomputation from the raw tables.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # ---- cleaned readings -------------------------------------------------------------------
     @cached_property
     def pill(self) -> DataFrame:
         """Stored pill readings: one per lower-cased device and time, first delivery wins."""
-        return readings.clean_pill_readings(self.t.pill_telemetry)
+        return self.keep(readings.clean_pill_readings(self.t.pill_telemetry))
 
     @cached_property
     def controller(self) -> DataFrame:
-        return readings.clean_controller_readings(self.t.controller_telemetry)
+        return self.keep(readings.clean_controller_readings(self.t.controller_telemetry))
 
     # ---- dimensions -------------------------------------------------------------------------
     @cached_property

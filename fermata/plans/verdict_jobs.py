@@ -16,12 +16,12 @@ from fermata.plans.inputs import Inputs
 def points_grid(inp: Inputs, keys: DataFrame) -> DataFrame:
     """A grid over arbitrary (batch_id, cutoff) pairs of known batches."""
     b = inp.batches.select("batch_id", "start_date", "pill_id", "controller_id")
-    return keys.select("batch_id", "cutoff").distinct().join(b, "batch_id")
+    return inp.keep(keys.select("batch_id", "cutoff").distinct().join(b, "batch_id"))
 
 
 def _verdicts(inp: Inputs) -> DataFrame:
     responses = inp.t.model_responses
-    return vd.one_verdict_per_cutoff(vd.parse_model_verdicts(responses), responses)
+    return inp.keep(vd.one_verdict_per_cutoff(vd.parse_model_verdicts(responses), responses))
 
 
 def _guarded(inp: Inputs) -> DataFrame:
@@ -31,27 +31,27 @@ def _guarded(inp: Inputs) -> DataFrame:
         *ft.KEY, F.col("target").alias("current_target"))
     gap = ft.stable_gap(ft.settled_window(grid, inp.t.control_log), inp.pill, inp.controller)
     context = latest.join(gap.select(*ft.KEY, "stable_gap_c"), ft.KEY, "left")
-    return vd.apply_guards(verdicts, context)
+    return inp.keep(vd.apply_guards(verdicts, context))
 
 
 def parse_model_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Typed verdicts from stored model responses, degrading gracefully."""
-    return vd.parse_model_verdicts(Inputs(spark, root).t.model_responses)
+    return vd.parse_model_verdicts(Inputs(spark, root, materialize=True).t.model_responses)
 
 
 def apply_guards(spark: SparkSession, root: str) -> DataFrame:
     """Stored verdicts after the code-level guards."""
-    return _guarded(Inputs(spark, root))
+    return _guarded(Inputs(spark, root, materialize=True))
 
 
 def prep_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One preparation alert per new proposed next phase within a phase run."""
-    return vd.prep_alerts(_guarded(Inputs(spark, root)))
+    return vd.prep_alerts(_guarded(Inputs(spark, root, materialize=True)))
 
 
 def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
     """Phase-log rows for analysed batches and times not logged yet."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, materialize=True)
     known = inp.t.batches.select("batch_id")
     verdicts = _verdicts(inp).join(known, "batch_id", "left_semi")
     grid = points_grid(inp, verdicts)
@@ -63,4 +63,4 @@ def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
 
 def error_rows(spark: SparkSession, root: str) -> DataFrame:
     """One alert row per workflow failure."""
-    return vd.error_rows(Inputs(spark, root).t.workflow_failures)
+    return vd.error_rows(Inputs(spark, root, materialize=True).t.workflow_failures)
