@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fermata.plans import batch_jobs as bj
+from fermata.plans import fleet_jobs as fj
 from fermata.plans import snapshot_jobs as sj
 
 JOBS = {
@@ -18,6 +20,14 @@ JOBS = {
     "fallback_gap": sj.fallback_gap,
     "estimate_beer_temperature": sj.estimate_beer_temperature,
     "gap_comparison": sj.gap_comparison,
+    "step_delta": fj.step_delta,
+    "target_changes": fj.target_changes,
+    "fetch_windows": fj.fetch_windows,
+    "duplicate_reading_audit": fj.duplicate_reading_audit,
+    "sensor_uptime_daily": fj.sensor_uptime_daily,
+    "phase_changes": bj.phase_changes,
+    "phase_timeline": bj.phase_timeline,
+    "battery_warnings": bj.battery_warnings,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -26,4 +36,8 @@ KEYS = {
     "latest_values": BC, "gravity_velocity": BC, "ramp_rate": BC, "batch_progress": BC,
     "stuck_fermentation": BC, "nearest_controller_reading": BC + ["pill_time"], "fallback_gap": BC,
     "estimate_beer_temperature": BC, "gap_comparison": BC,
+    "step_delta": ["device_id", "time_utc"], "target_changes": ["device_id", "time_utc"],
+    "fetch_windows": ["batch_id", "sensor"], "duplicate_reading_audit": ["sensor", "device_id", "day"],
+    "sensor_uptime_daily": ["sensor", "device_id", "day"], "phase_changes": ["batch_id", "changed_at", "to_phase"],
+    "phase_timeline": ["batch_id", "from_at", "phase"], "battery_warnings": ["batch_id"],
 }
