@@ -28,6 +28,10 @@ JOBS = {
     "phase_changes": bj.phase_changes,
     "phase_timeline": bj.phase_timeline,
     "battery_warnings": bj.battery_warnings,
+    "band_join_pairs": bj.band_join_pairs,
+    "battery_drain": bj.battery_drain,
+    "device_utilization": bj.device_utilization,
+    "gap_profile": bj.gap_profile,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -40,4 +44,6 @@ KEYS = {
     "fetch_windows": ["batch_id", "sensor"], "duplicate_reading_audit": ["sensor", "device_id", "day"],
     "sensor_uptime_daily": ["sensor", "device_id", "day"], "phase_changes": ["batch_id", "changed_at", "to_phase"],
     "phase_timeline": ["batch_id", "from_at", "phase"], "battery_warnings": ["batch_id"],
+    "band_join_pairs": ["batch_id", "pill_time", "controller_time"], "battery_drain": ["batch_id"],
+    "device_utilization": ["device_id"], "gap_profile": ["batch_id", "target_level"],
 }
