@@ -5,6 +5,7 @@ from __future__ import annotations
 from fermata.plans import batch_jobs as bj
 from fermata.plans import fleet_jobs as fj
 from fermata.plans import snapshot_jobs as sj
+from fermata.plans import verdict_jobs as vj
 
 JOBS = {
     "cutoff_grid": sj.cutoff_grid,
@@ -32,6 +33,11 @@ JOBS = {
     "battery_drain": bj.battery_drain,
     "device_utilization": bj.device_utilization,
     "gap_profile": bj.gap_profile,
+    "controller_tracking_error": fj.controller_tracking_error,
+    "silent_sensors": fj.silent_sensors,
+    "table_counts": fj.table_counts,
+    "fleet_daily_overview": fj.fleet_daily_overview,
+    "error_rows": vj.error_rows,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -46,4 +52,6 @@ KEYS = {
     "phase_timeline": ["batch_id", "from_at", "phase"], "battery_warnings": ["batch_id"],
     "band_join_pairs": ["batch_id", "pill_time", "controller_time"], "battery_drain": ["batch_id"],
     "device_utilization": ["device_id"], "gap_profile": ["batch_id", "target_level"],
+    "controller_tracking_error": ["device_id", "day"], "silent_sensors": ["batch_id", "sensor"],
+    "table_counts": ["table_name"], "fleet_daily_overview": ["day"], "error_rows": ["failure_id"],
 }
