@@ -38,6 +38,14 @@ JOBS = {
     "table_counts": fj.table_counts,
     "fleet_daily_overview": fj.fleet_daily_overview,
     "error_rows": vj.error_rows,
+    "sync_devices": fj.sync_devices,
+    "sync_recipes": fj.sync_recipes,
+    "sync_yeasts": fj.sync_yeasts,
+    "resolve_devices": fj.resolve_devices,
+    "match_recipe": fj.match_recipe,
+    "list_recipes": fj.list_recipes,
+    "batch_context": fj.batch_context,
+    "recipe_context": fj.recipe_context,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -54,4 +62,7 @@ KEYS = {
     "device_utilization": ["device_id"], "gap_profile": ["batch_id", "target_level"],
     "controller_tracking_error": ["device_id", "day"], "silent_sensors": ["batch_id", "sensor"],
     "table_counts": ["table_name"], "fleet_daily_overview": ["day"], "error_rows": ["failure_id"],
+    "sync_devices": ["device_id"], "sync_recipes": ["recipe_id"], "sync_yeasts": ["yeast_id"],
+    "resolve_devices": ["command_id"], "match_recipe": ["command_id"], "list_recipes": ["recipe_id"],
+    "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
 }

@@ -38,4 +38,50 @@ grid AS (
   SELECT batch_id, start_date, pill_id, controller_id,
          start_date + to_microseconds(k * 86400000000) AS cutoff
   FROM (SELECT b.*, unnest(generate_series(0, (epoch_us(u.u) - epoch_us(b.start_date)) // 86400000000)) AS k
-        FROM bat b, u WHERE b.start_date <= u.u))
+        FROM bat b, u WHERE b.start_date <= u.u)),
+dev_rows AS (
+  SELECT lower(json_extract_string(payload, '$.id')) AS device_id,
+         json_extract_string(payload, '$.name') AS device_name, device_type,
+         CASE WHEN device_type = 'pill' THEN lower(json_extract_string(payload, '$.pairedDeviceId')) END
+           AS paired_device_id,
+         CASE WHEN device_type <> 'pill'
+              THEN TRY_CAST(trim(json_extract_string(payload, '$.targetTemperature')) AS DOUBLE) END
+           AS target_temperature_c,
+         synced_at AS last_synced_at, payload AS raw_data
+  FROM device_feed
+  WHERE json_extract_string(payload, '$.id') IS NOT NULL AND device_type IN ('pill', 'temp_controller')),
+devices AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY last_synced_at DESC, raw_data DESC) AS rn
+    FROM dev_rows) WHERE rn = 1),
+recipe_rows AS (
+  SELECT json_extract_string(payload, '$._id') AS recipe_id, json_extract_string(payload, '$.name') AS name,
+         json_extract_string(payload, '$.style.name') AS style_name,
+         TRY_CAST(trim(json_extract_string(payload, '$.og')) AS DECIMAL(18,13)) AS og,
+         TRY_CAST(trim(json_extract_string(payload, '$.fg')) AS DECIMAL(18,13)) AS fg,
+         json_extract_string(payload, '$.yeasts[0].name') AS yeast_name,
+         TRY_CAST(trim(json_extract_string(payload, '$.fermentation.steps[0].stepTemp')) AS DECIMAL(18,13))
+           AS fermentation_temp_c,
+         synced_at AS last_synced_at, payload AS raw_data
+  FROM recipe_feed),
+recipes AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY recipe_id ORDER BY last_synced_at DESC, raw_data DESC) AS rn
+    FROM recipe_rows WHERE recipe_id IS NOT NULL AND name IS NOT NULL) WHERE rn = 1),
+yeast_rows AS (
+  SELECT json_extract_string(payload, '$._id') AS yeast_id, json_extract_string(payload, '$.name') AS name,
+         json_extract_string(payload, '$.laboratory') AS laboratory,
+         json_extract_string(payload, '$.productId') AS product_id,
+         TRY_CAST(trim(json_extract_string(payload, '$.minTemp')) AS DECIMAL(18,13)) AS min_temp_c,
+         TRY_CAST(trim(json_extract_string(payload, '$.maxTemp')) AS DECIMAL(18,13)) AS max_temp_c,
+         TRY_CAST(trim(json_extract_string(payload, '$.attenuation')) AS DECIMAL(18,13)) AS attenuation,
+         TRY_CAST(trim(json_extract_string(payload, '$.minAttenuation')) AS DECIMAL(18,13)) AS min_attenuation,
+         TRY_CAST(trim(json_extract_string(payload, '$.maxAttenuation')) AS DECIMAL(18,13)) AS max_attenuation,
+         json_extract_string(payload, '$.flocculation') AS flocculation,
+         json_extract_string(payload, '$.bestFor') AS best_for,
+         synced_at AS last_synced_at, payload AS raw_data
+  FROM yeast_feed),
+yeasts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY yeast_id ORDER BY last_synced_at DESC, raw_data DESC) AS rn
+    FROM yeast_rows WHERE yeast_id IS NOT NULL AND name IS NOT NULL) WHERE rn = 1)
