@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fermata.plans import batch_jobs as bj
+from fermata.plans import command_jobs as cj
 from fermata.plans import fleet_jobs as fj
 from fermata.plans import snapshot_jobs as sj
 from fermata.plans import verdict_jobs as vj
@@ -46,6 +47,8 @@ JOBS = {
     "list_recipes": fj.list_recipes,
     "batch_context": fj.batch_context,
     "recipe_context": fj.recipe_context,
+    "start_batches": cj.start_batches,
+    "stop_batches": cj.stop_batches,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -65,4 +68,5 @@ KEYS = {
     "sync_devices": ["device_id"], "sync_recipes": ["recipe_id"], "sync_yeasts": ["yeast_id"],
     "resolve_devices": ["command_id"], "match_recipe": ["command_id"], "list_recipes": ["recipe_id"],
     "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
+    "start_batches": ["command_id"], "stop_batches": ["command_id"],
 }
