@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fermata.functions.expr import hours_between
+from fermata.functions.expr import hours_between, utc_day
 from fermata.operators import batches as bt
 from fermata.operators import commands as cm
 from fermata.operators.timejoin import asof
 from fermata.sources import readings
 from fermata.sources.tables import SCHEMAS
+from fermata.sources.versions import read_latest as latest_version
+from fermata.sources.versions import write_version
 
 
 # ---- stores ------------------------------------------------------------------------------------
@@ -38,20 +40,6 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, base: str, version: int) -> str:
-    """Write a derived result as version ``version`` under ``base``; returns its path."""
-    path = os.path.join(base, f"v{version:08d}")
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
-    if not os.path.isdir(base):
-        return None
-    versions = sorted(d for d in os.listdir(base) if d.startswith("v"))
-    return spark.read.parquet(os.path.join(base, versions[-1])) if versions else None
-
-
 def _run(stream: DataFrame, handler, checkpoint: str):
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -79,7 +67,6 @@ def ingest_stream(spark: SparkSession, landing: str, store: str, checkpoint: str
                 clean = readings.tag_paired_controller(clean, devices)
         else:
             clean = readings.clean_controller_readings(batch)
-        from fermata.functions.expr import utc_day
         append_new(clean.withColumn("reading_date", utc_day("time_utc")), store, ["device_id", "time_utc"],
                    partition_by="reading_date")
 
