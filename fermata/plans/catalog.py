@@ -49,6 +49,7 @@ JOBS = {
     "recipe_context": fj.recipe_context,
     "start_batches": cj.start_batches,
     "stop_batches": cj.stop_batches,
+    "control_series": bj.control_series,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -68,5 +69,5 @@ KEYS = {
     "sync_devices": ["device_id"], "sync_recipes": ["recipe_id"], "sync_yeasts": ["yeast_id"],
     "resolve_devices": ["command_id"], "match_recipe": ["command_id"], "list_recipes": ["recipe_id"],
     "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
-    "start_batches": ["command_id"], "stop_batches": ["command_id"],
+    "start_batches": ["command_id"], "stop_batches": ["command_id"], "control_series": BC,
 }
