@@ -50,6 +50,7 @@ JOBS = {
     "start_batches": cj.start_batches,
     "stop_batches": cj.stop_batches,
     "control_series": bj.control_series,
+    "batch_summary": bj.batch_summary,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -70,4 +71,5 @@ KEYS = {
     "resolve_devices": ["command_id"], "match_recipe": ["command_id"], "list_recipes": ["recipe_id"],
     "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
     "start_batches": ["command_id"], "stop_batches": ["command_id"], "control_series": BC,
+    "batch_summary": ["batch_id"],
 }
