@@ -51,6 +51,8 @@ JOBS = {
     "stop_batches": cj.stop_batches,
     "control_series": bj.control_series,
     "batch_summary": bj.batch_summary,
+    "yeast_temperature_compliance": bj.yeast_temperature_compliance,
+    "attenuation_vs_yeast": bj.attenuation_vs_yeast,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -71,5 +73,6 @@ KEYS = {
     "resolve_devices": ["command_id"], "match_recipe": ["command_id"], "list_recipes": ["recipe_id"],
     "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
     "start_batches": ["command_id"], "stop_batches": ["command_id"], "control_series": BC,
-    "batch_summary": ["batch_id"],
+    "batch_summary": ["batch_id"], "yeast_temperature_compliance": ["batch_id"],
+    "attenuation_vs_yeast": ["batch_id"],
 }
