@@ -53,6 +53,7 @@ JOBS = {
     "batch_summary": bj.batch_summary,
     "yeast_temperature_compliance": bj.yeast_temperature_compliance,
     "attenuation_vs_yeast": bj.attenuation_vs_yeast,
+    "style_fermentation_stats": bj.style_fermentation_stats,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -74,5 +75,5 @@ KEYS = {
     "batch_context": ["batch_id"], "recipe_context": ["batch_id"],
     "start_batches": ["command_id"], "stop_batches": ["command_id"], "control_series": BC,
     "batch_summary": ["batch_id"], "yeast_temperature_compliance": ["batch_id"],
-    "attenuation_vs_yeast": ["batch_id"],
+    "attenuation_vs_yeast": ["batch_id"], "style_fermentation_stats": ["style_name"],
 }
