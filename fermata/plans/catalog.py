@@ -54,6 +54,10 @@ JOBS = {
     "yeast_temperature_compliance": bj.yeast_temperature_compliance,
     "attenuation_vs_yeast": bj.attenuation_vs_yeast,
     "style_fermentation_stats": bj.style_fermentation_stats,
+    "ingest_controller_readings": fj.ingest_controller_readings,
+    "ingest_pill_readings": fj.ingest_pill_readings,
+    "device_name_history": fj.device_name_history,
+    "phase_duration_stats": bj.phase_duration_stats,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -76,4 +80,6 @@ KEYS = {
     "start_batches": ["command_id"], "stop_batches": ["command_id"], "control_series": BC,
     "batch_summary": ["batch_id"], "yeast_temperature_compliance": ["batch_id"],
     "attenuation_vs_yeast": ["batch_id"], "style_fermentation_stats": ["style_name"],
+    "ingest_controller_readings": ["device_id", "time_utc"], "ingest_pill_readings": ["device_id", "time_utc"],
+    "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
 }
