@@ -58,6 +58,8 @@ JOBS = {
     "ingest_pill_readings": fj.ingest_pill_readings,
     "device_name_history": fj.device_name_history,
     "phase_duration_stats": bj.phase_duration_stats,
+    "recipe_version_changes": fj.recipe_version_changes,
+    "search_recipes": fj.search_recipes,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -82,4 +84,5 @@ KEYS = {
     "attenuation_vs_yeast": ["batch_id"], "style_fermentation_stats": ["style_name"],
     "ingest_controller_readings": ["device_id", "time_utc"], "ingest_pill_readings": ["device_id", "time_utc"],
     "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
+    "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
 }
