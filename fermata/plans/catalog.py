@@ -60,6 +60,7 @@ JOBS = {
     "phase_duration_stats": bj.phase_duration_stats,
     "recipe_version_changes": fj.recipe_version_changes,
     "search_recipes": fj.search_recipes,
+    "fermentation_steps": fj.fermentation_steps,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -85,4 +86,5 @@ KEYS = {
     "ingest_controller_readings": ["device_id", "time_utc"], "ingest_pill_readings": ["device_id", "time_utc"],
     "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
+    "fermentation_steps": ["recipe_id"],
 }
