@@ -61,6 +61,7 @@ JOBS = {
     "recipe_version_changes": fj.recipe_version_changes,
     "search_recipes": fj.search_recipes,
     "fermentation_steps": fj.fermentation_steps,
+    "dry_hop_plan": fj.dry_hop_plan,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -86,5 +87,5 @@ KEYS = {
     "ingest_controller_readings": ["device_id", "time_utc"], "ingest_pill_readings": ["device_id", "time_utc"],
     "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
-    "fermentation_steps": ["recipe_id"],
+    "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
 }
