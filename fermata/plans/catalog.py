@@ -62,6 +62,7 @@ JOBS = {
     "search_recipes": fj.search_recipes,
     "fermentation_steps": fj.fermentation_steps,
     "dry_hop_plan": fj.dry_hop_plan,
+    "dry_hops_due": bj.dry_hops_due,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -88,4 +89,5 @@ KEYS = {
     "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
+    "dry_hops_due": ["batch_id", "cutoff", "hop_day"],
 }
