@@ -63,6 +63,7 @@ JOBS = {
     "fermentation_steps": fj.fermentation_steps,
     "dry_hop_plan": fj.dry_hop_plan,
     "dry_hops_due": bj.dry_hops_due,
+    "apply_batch_commands": cj.apply_batch_commands,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -89,5 +90,5 @@ KEYS = {
     "device_name_history": ["device_id", "valid_from"], "phase_duration_stats": ["phase"],
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
-    "dry_hops_due": ["batch_id", "cutoff", "hop_day"],
+    "dry_hops_due": ["batch_id", "cutoff", "hop_day"], "apply_batch_commands": ["batch_id"],
 }
