@@ -64,6 +64,7 @@ JOBS = {
     "dry_hop_plan": fj.dry_hop_plan,
     "dry_hops_due": bj.dry_hops_due,
     "apply_batch_commands": cj.apply_batch_commands,
+    "parse_chat_commands": cj.parse_chat_commands,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -91,4 +92,5 @@ KEYS = {
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
     "dry_hops_due": ["batch_id", "cutoff", "hop_day"], "apply_batch_commands": ["batch_id"],
+    "parse_chat_commands": ["message_id"],
 }
