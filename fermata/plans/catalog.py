@@ -65,6 +65,7 @@ JOBS = {
     "dry_hops_due": bj.dry_hops_due,
     "apply_batch_commands": cj.apply_batch_commands,
     "parse_chat_commands": cj.parse_chat_commands,
+    "setpoint_log": cj.setpoint_log,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -92,5 +93,5 @@ KEYS = {
     "recipe_version_changes": ["recipe_id", "synced_at"], "search_recipes": ["term", "rank"],
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
     "dry_hops_due": ["batch_id", "cutoff", "hop_day"], "apply_batch_commands": ["batch_id"],
-    "parse_chat_commands": ["message_id"],
+    "parse_chat_commands": ["message_id"], "setpoint_log": ["command_id"],
 }
