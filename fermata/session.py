@@ -7,7 +7,7 @@ the shared checkpoint folder from the session configuration.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,12 +28,16 @@ def build_session(master: str = "local[*]", app_name: str = "fermata", shuffle_p
     """Create (or reuse) a session configured for the jobs in this package.
 
     In local mode all tasks run inside the driver JVM, so ``driver_memory`` is the memory the
-    jobs get; on a cluster it only sizes the driver, which never holds table data.
+    jobs get, and a private folder serves as ``spark.checkpoint.dir`` unless ``extra`` names one.
+    On a cluster ``driver_memory`` only sizes the driver, which never holds table data, and the
+    cluster's settings or ``extra`` must name a checkpoint folder that all machines share.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = driver_memory
+    if re.match(r"local(\[[^,]*\])?$", master):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="fermata-ckpt-")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -43,19 +47,14 @@ def build_session(master: str = "local[*]", app_name: str = "fermata", shuffle_p
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, always used as given.
 
-    On a cluster this setting names shared storage and is always used as given. Only when it is
-    unset (local runs and tests) a fresh private folder is created and recorded in the session.
+    Spark reads this setting when a session starts, so it cannot be set here; a session without it
+    gets an error that says so.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = tempfile.mkdtemp(prefix="fermata-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share, "
+                         "before the session starts")
     spark.sparkContext.setCheckpointDir(value)
     return value
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the checkpoint folder for tables written to cut lineage."""
-    return os.path.join(checkpoint_dir(spark), name)
