@@ -34,24 +34,34 @@ def linked(similar: np.ndarray) -> list[tuple[int, int]]:
     return forest(len(similar), zip(a.tolist(), b.tolist()))
 
 
+def _star(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Link the neighbours of each record, and with small stars the record itself, to the least of them.
+
+    With ``both_ways`` all neighbours count and the larger ones move; else only the smaller ones do both.
+    """
+    if both_ways:
+        links = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    least = links.groupBy(F.col("a").alias("center")).agg(F.least("center", F.min("b")).alias("least"))
+    joined = links.join(least, links["a"] == least["center"]).select("a", "b", "least")
+    if both_ways:
+        moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = joined.select(F.inline(F.array(F.struct("a", F.col("least").alias("b")),
+                                               F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))).filter("a <> b")
+    return stored(moved.distinct(), "links")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b: long) to one row (node, root) per linked record; root is the smallest node.
 
     Each step keeps at most as many links as before and every record's group; the links end as stars
     around the roots. A record with very many links is never gathered: steps are minima and joins.
     """
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = stored(links, "links"), None
+    links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        links = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
-        links = links.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
-            .alias("x")).select("x.*").filter("a <> b").distinct()
-        links = stored(links, "links")
+        links = _star(_star(links, True), False)
