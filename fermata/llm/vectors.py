@@ -5,7 +5,7 @@ vector's neighbours are close to it and apart from each other, so greedy steps r
 search goes down the layers and ends with a beam at the bottom. Every vector searches every shard.
 
 Each task audits its searches: some of its queries are compared with the whole shard, and the beam
-doubles until they find enough of the true links. Links are verified in double precision.
+widens until they find enough of the true links. Links are verified in double precision.
 """
 
 from __future__ import annotations
@@ -116,19 +116,25 @@ class Graph:
 
 
 def _links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per block of ``queries`` (double precision) the verified links; widens the beam by audits."""
-    beam, loose = 32, least - 1e-4
+    """The verified links of ``queries`` (double precision), in parts.
+
+    A query searches again with a wider beam if links fill half of its beam, and so do all queries of
+    a block whose audit finds too few of the true links.
+    """
+    loose = least - 1e-4
     for low in range(0, len(queries), QUERIES):
-        block = queries[low:low + QUERIES]
-        audit = block[::8]
-        truth = (audit.astype(np.float32) @ graph.vectors.T >= loose).sum()
-        while True:
-            q, k = graph.search(block.astype(np.float32), beam, loose)
-            if (q % 8 == 0).sum() >= recall * truth or beam >= len(graph.vectors):
-                break
-            beam *= 2
-        sure = np.einsum("ed,ed->e", block[q], exact[k]) >= least
-        yield q[sure] + low, k[sure]
+        waiting, beam = np.arange(low, min(len(queries), low + QUERIES)), 32
+        while len(waiting):
+            asked = queries[waiting].astype(np.float32)
+            q, k = graph.search(asked, beam, loose)
+            wider = 2 * np.bincount(q, minlength=len(waiting)) > beam
+            truth = (asked[::16] @ graph.vectors.T >= loose).sum()
+            wider |= (q % 16 == 0).sum() < recall * truth
+            wider &= beam < len(graph.vectors)
+            q, k = waiting[q[~wider[q]]], k[~wider[q]]
+            sure = np.einsum("ed,ed->e", queries[q], exact[k]) >= least
+            yield q[sure], k[sure]
+            waiting, beam = waiting[wider], 4 * beam
 
 
 def _array(column: pa.Array) -> np.ndarray:
