@@ -52,9 +52,9 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``links`` (a, b: long) to one row (node, root) per linked record; root is the smallest node.
+    """``links`` (a, b: long) to one row (node, root) per linked record but the roots themselves.
 
-    Each step keeps at most as many links as before and every record's group; the links end as stars
+    The root is the smallest node that links reach. Each step keeps at most as many links as before and every record's group; the links end as stars
     around the roots. A record with very many links is never gathered: steps are minima and joins.
     """
     links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")

@@ -129,7 +129,7 @@ class WordEncoder:
 
     def clear(self) -> None:
         self.rows, self.parts = {}, {}
-        self.starts, self.ids = [0], []
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)  # ids of row i: starts[i] to starts[i + 1]
 
     def part(self, text: str) -> list[int]:
         found = self.parts.get(text)
@@ -143,13 +143,17 @@ class WordEncoder:
             self.parts[text] = found
         return found
 
-    def add(self, word: str) -> int:
-        split = re.fullmatch(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)", word)
-        for part in filter(None, split.groups() if split else [word]):
-            self.ids.extend(self.part(part))
-        self.rows[word] = row = len(self.starts) - 1
-        self.starts.append(len(self.ids))
-        return row
+    def add(self, new: list[str]) -> None:
+        """Encode words that have no row yet, and give them the next rows."""
+        ids, ends = [], []
+        for word in new:
+            split = re.fullmatch(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)", word)
+            for part in filter(None, split.groups() if split else [word]):
+                ids.extend(self.part(part))
+            ends.append(len(ids))
+        self.rows.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.array(ends, np.int64)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids together, and how many each text has."""
@@ -157,9 +161,10 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         if len(self.rows) > MOST_WORDS:
             self.clear()
-        rows = np.array([self.add(w) if (row := self.rows.get(w)) is None else row
-                         for w in coded.dictionary.to_pylist()], np.int64)
-        starts, ids = np.array(self.starts), np.array(self.ids, np.uint32)
+        distinct = coded.dictionary.to_pylist()
+        self.add([w for w in distinct if w not in self.rows])
+        rows = np.array([self.rows[w] for w in distinct], np.int64)
+        starts, ids = self.starts, self.ids
         row = rows[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
         lengths = starts[row + 1] - starts[row]
         ends = np.cumsum(lengths)

@@ -69,13 +69,24 @@ def grades(x: Sparse, toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + np.searchsorted(cuts, density, "right"), 0)
 
 
+def telling(x: Sparse, toxic: np.ndarray, least: float = 3.0) -> Sparse:
+    """``x`` with only the features whose shares in toxic and clean texts differ by ``least`` standard errors."""
+    bad = toxic[x.owner]
+    a, b = np.bincount(x.slots[bad], minlength=1 << BITS), np.bincount(x.slots[~bad], minlength=1 << BITS)
+    n, m = toxic.sum(), (~toxic).sum()
+    share = (a + b) / (n + m)
+    error = np.sqrt(share * (1 - share) * (1 / n + 1 / m)) + 1e-12
+    kept = (np.abs(a / n - b / m) > least * error)[x.slots]
+    return Sparse(x.slots[kept], x.values[kept], np.concatenate([[0], np.cumsum(kept)])[x.bounds])
+
+
 @dataclass
 class CumulativeLink:
     weights: np.ndarray
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, x: Sparse, grade: np.ndarray, steps: int = 200, rate: float = 0.1, ridge: float = 1e-3) -> CumulativeLink:
+    def fit(cls, x: Sparse, grade: np.ndarray, steps: int = 200, rate: float = 0.1, ridge: float = 1e-4) -> CumulativeLink:
         """Adam on the mean log loss of the ordered thresholds, with a ridge penalty on the weights."""
         above = (grade[:, None] > np.arange(GRADES)).astype(float)
         share = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
@@ -123,10 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> CumulativeLin
     if min(toxic.sum(), (~toxic).sum()) < 8:
         return None
     sizes = rows.slots.map(len).to_numpy() // 4
-    slots, values = np.frombuffer(b"".join(rows.slots), "<i4").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f4")
-    known = np.bincount(slots, minlength=1 << BITS)[slots] > 2  # rarer features teach nothing about other texts
-    bounds = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(sizes)])]
-    x = Sparse(slots[known], values[known].astype(float), bounds)
+    x = Sparse(np.frombuffer(b"".join(rows.slots), "<i4").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f4"),
+               np.concatenate([[0], np.cumsum(sizes)]))
+    x = telling(x, toxic)
     return CumulativeLink.fit(x, grades(x, toxic))
 
 

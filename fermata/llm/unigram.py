@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from fermata.llm.words import chunks, text_bytes
 
@@ -213,7 +213,7 @@ def with_pieces(docs: DataFrame, model: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, ids, pc.list_value_length(ids).cast(pa.int64()), restored],
                                              [*batch.schema.names, "ids", "n_ids", "restored"])
 
-    schema = StructType([*docs.schema]).add("ids", "array<int>").add("n_ids", "long").add("restored", "boolean")
+    schema = StructType([*docs.schema]).add("ids", ArrayType(IntegerType())).add("n_ids", "long").add("restored", "boolean")
     return docs.mapInArrow(pieces, schema)
 
 
