@@ -355,8 +355,8 @@ def attenuation_vs_yeast(summary: DataFrame, context: DataFrame) -> DataFrame:
     lo, hi = F.col("yeast_min_attenuation").cast("double"), F.col("yeast_max_attenuation").cast("double")
     return j.select("batch_id", att.alias("attenuation_pct"), "yeast_min_attenuation",
                     "yeast_max_attenuation",
-                    ((lo <= att) & (att <= hi)).alias("within_range"),
-                    F.greatest(lo - att, F.lit(0.0)).alias("shortfall_pct"))
+                    F.when(lo.isNotNull() & hi.isNotNull() & att.isNotNull(), (lo <= att) & (att <= hi)).alias("within_range"),
+                    F.when(lo.isNotNull() & att.isNotNull(), F.greatest(lo - att, F.lit(0.0))).alias("shortfall_pct"))
 
 
 def style_fermentation_stats(summary: DataFrame, context: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ later readings arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fermata.functions.expr import local_day_label
@@ -17,23 +17,46 @@ from fermata.operators import features as ft
 from fermata.operators import health
 from fermata.operators import phases as ph
 from fermata.operators.grid import cutoff_grid
+from fermata.operators.timejoin import in_window
 from fermata.plans.inputs import Inputs
 from fermata.sources import payloads
 
 KEY = ft.KEY
 
 
+def own_pill(pill_id: str, batch_id: str) -> Column:
+    return F.concat_ws("/", F.col(pill_id), F.col(batch_id).cast("string"))
+
+
+def own_readings(inp: Inputs) -> DataFrame:
+    """Pill readings of each batch's own time on its pill, with pill and batch as ``device_id``.
+
+    A pill serves one batch after another, so a batch is never judged on its successor's beer.
+    """
+    own = inp.batch_ranges.select(F.col("batch_id").alias("own_batch"), F.col("pill_id").alias("own_device"),
+                                  F.col("start_date").alias("own_from"), "next_start", "range_until")
+    own = own.withColumn("own_to", bt.range_end(own)).drop("next_start", "range_until")
+    rows = in_window(own, "own_device", "own_from", "own_to", inp.pill, "device_id", "time_utc", bucket=bt.DAY)
+    return rows.withColumn("device_id", own_pill("own_device", "own_batch")).select(*inp.pill.columns)
+
+
 def analysis_features(inp: Inputs, grid: DataFrame, no_lookahead: bool = False) -> DataFrame:
-    """Per grid row: latest values, staleness, trends, progress, gaps, stuck flag, estimate."""
-    grid = inp.keep(grid.select(*KEY, "start_date", "pill_id", "controller_id"))
-    latest = ft.latest_values(grid, inp.pill, inp.controller)
-    stale = ft.pill_staleness(grid, inp.pill)
-    velocity = ft.gravity_velocity(grid, inp.pill)
-    ramp = ft.ramp_rate(grid, inp.pill)
-    progress = ft.batch_progress(grid, inp.pill, inp.controller)
-    stable = ft.stable_gap(ft.settled_window(grid, inp.t.control_log), inp.pill, inp.controller,
+    """Per grid row: latest values, staleness, trends, progress, gaps, stuck flag, estimate.
+
+    Every row of the grid stays; those after the pill's next batch began see a silent pill.
+    """
+    pills = grid.select(*KEY, F.col("pill_id").alias("shared_pill"))
+    grid = inp.keep(grid.select(*KEY, "start_date", F.when(F.col("pill_id").isNotNull(), own_pill("pill_id", "batch_id"))
+                                .alias("pill_id"), "controller_id"))
+    readings = inp.keep(own_readings(inp))
+    latest = ft.latest_values(grid, readings, inp.controller)
+    stale = ft.pill_staleness(grid, readings)
+    velocity = ft.gravity_velocity(grid, readings)
+    ramp = ft.ramp_rate(grid, readings)
+    progress = ft.batch_progress(grid, readings, inp.controller)
+    stable = ft.stable_gap(ft.settled_window(grid, inp.t.control_log), readings, inp.controller,
                            no_lookahead=no_lookahead)
-    fallback = ft.fallback_gap(grid, inp.pill, inp.controller)
+    fallback = ft.fallback_gap(grid, readings, inp.controller)
     stuck = ft.stuck_fermentation(velocity, progress).select(*KEY, "stuck")
     estimate = ft.estimate_beer_temperature(stale, fallback, latest).select(
         *KEY, "pill_is_stale", "estimated_beer_temp_c")
@@ -42,7 +65,7 @@ def analysis_features(inp: Inputs, grid: DataFrame, no_lookahead: bool = False)
                         F.col("target").alias("current_target"))
     for part in (stale.drop("pill_last_at"), velocity, ramp, progress, stable, fallback, stuck, estimate):
         out = out.join(part, KEY, "left")
-    return out
+    return out.join(pills, KEY, "left").withColumn("pill_id", F.col("shared_pill")).drop("shared_pill")
 
 
 def _classified(inp: Inputs, grid: DataFrame, no_lookahead: bool = False) -> DataFrame:
@@ -115,7 +138,7 @@ def snapshot(inp: Inputs, grid: DataFrame, with_series: bool = True) -> DataFram
     rc = dim.recipe_context(inp.t.batches, inp.recipes, inp.yeasts)
     steps = payloads.fermentation_steps(inp.recipes).withColumnRenamed("steps", "fermentation_steps")
     plan = payloads.dry_hop_plan(inp.recipes).withColumnRenamed("plan", "dry_hop_plan")
-    latest = ft.latest_values(grid, inp.pill, inp.controller).select(*KEY, "pill_battery_percent")
+    latest = ft.latest_values(grid, readings, inp.controller).select(*KEY, "pill_battery_percent")
     stale = ft.pill_staleness(grid, inp.pill)
     stable = ft.stable_gap(ft.settled_window(grid, inp.t.control_log), inp.pill, inp.controller)
     fallback = ft.fallback_gap(grid, inp.pill, inp.controller)

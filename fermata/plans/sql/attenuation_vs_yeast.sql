@@ -46,6 +46,8 @@ a AS (
   FROM summ s LEFT JOIN ctx c ON c.batch_id = s.batch_id)
 SELECT batch_id, att AS attenuation_pct, min_attenuation AS yeast_min_attenuation,
        max_attenuation AS yeast_max_attenuation,
-       CAST(min_attenuation AS DOUBLE) <= att AND att <= CAST(max_attenuation AS DOUBLE) AS within_range,
-       greatest(CAST(min_attenuation AS DOUBLE) - att, 0.0) AS shortfall_pct
+       CASE WHEN min_attenuation IS NOT NULL AND max_attenuation IS NOT NULL AND att IS NOT NULL
+            THEN CAST(min_attenuation AS DOUBLE) <= att AND att <= CAST(max_attenuation AS DOUBLE) END AS within_range,
+       CASE WHEN min_attenuation IS NOT NULL AND att IS NOT NULL
+            THEN greatest(CAST(min_attenuation AS DOUBLE) - att, 0.0) END AS shortfall_pct
 FROM a

@@ -7,25 +7,25 @@ its base path and read back from the newest one. A version being read is never o
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
 def version_path(base: str, version: int) -> str:
-    return os.path.join(base, f"v{version:08d}")
+    return f"{base.rstrip('/')}/v{version:08d}"
 
 
-def versions(base: str) -> list[int]:
-    if not os.path.isdir(base):
-        return []
-    return sorted(int(d[1:]) for d in os.listdir(base) if d.startswith("v") and d[1:].isdigit())
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of the complete versions below ``base``, on whatever storage Spark reads it from."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/v*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    names = [x.getPath().getParent().getName()[1:] for x in found or ()]
+    return sorted(int(n) for n in names if n.isdigit())
 
 
 def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
     """Write ``df`` as ``version`` (default: one past the newest) and return its path."""
     if version is None:
-        existing = versions(base)
+        existing = versions(df.sparkSession, base)
         version = existing[-1] + 1 if existing else 0
     path = version_path(base, version)
     df.write.mode("overwrite").parquet(path)
@@ -33,5 +33,5 @@ def write_version(df: DataFrame, base: str, version: int | None = None) -> str:
 
 
 def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
-    existing = versions(base)
+    existing = versions(spark, base)
     return spark.read.parquet(version_path(base, existing[-1])) if existing else None
