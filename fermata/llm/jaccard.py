@@ -188,6 +188,11 @@ def link_components(sets: DataFrame, percent: int) -> DataFrame:
     members = stored(rows.withColumn("pivot", pivot).filter("pivot <> set_key").select("pivot", "set_key").distinct(),
                      "members")
     members = members.union(members.select("pivot", "pivot").distinct())
+    sizes = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("n_shingles").alias("n"))
+    near = Window.partitionBy("pivot").orderBy("n")  # sets without a partner of similar size in their group go
+    members = members.join(sizes, "set_key").withColumns({"less": F.lag("n").over(near), "more": F.lead("n").over(near)}).filter(
+        (F.col("less") * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.col("more") * percent)).select("pivot", "set_key")
+    members = stored(members, "partners")
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
