@@ -34,6 +34,21 @@ def linked(similar: np.ndarray) -> list[tuple[int, int]]:
     return forest(len(similar), zip(a.tolist(), b.tolist()))
 
 
+def stars(pairs: np.ndarray) -> np.ndarray:
+    """(record, least record of its group) for all records in ``pairs`` (rows of two) but the least ones."""
+    names, places = np.unique(pairs, return_inverse=True)
+    a, b = places.reshape(-1, 2).T
+    least, before = np.arange(len(names)), None
+    while before is None or (least != before).any():
+        before, lower = least, np.minimum(least[a], least[b])
+        least = least.copy()
+        for end in (a, b, before[a], before[b]):
+            np.minimum.at(least, end, lower)
+        least = least[least]
+    moved = least != np.arange(len(names))
+    return np.stack([names[moved], names[least[moved]]], axis=1)
+
+
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link the neighbours of each record, and with small stars the record itself, to the least of them.
 
@@ -54,8 +69,9 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``links`` (a, b: long) to one row (node, root) per linked record but the roots themselves.
 
-    The root is the smallest node that links reach. Each step keeps at most as many links as before and every record's group; the links end as stars
-    around the roots. A record with very many links is never gathered: steps are minima and joins.
+    The root is the smallest node that links reach. Each step keeps at most as many links as before and
+    every record's group; the links end as stars around the roots. A record with very many links is
+    never gathered: steps are minima and joins.
     """
     links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None

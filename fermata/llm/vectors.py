@@ -5,7 +5,8 @@ vector's neighbours are close to it and apart from each other, so greedy steps r
 search goes down the layers and ends with a beam at the bottom. Every vector searches every shard.
 
 Each task audits its searches: some of its queries are compared with the whole shard, and the beam
-widens until they find enough of the true links. Links are verified in double precision.
+widens until they find enough of the true links. Queries in dense regions, whose links would fill any
+beam, are compared with the whole shard too. Links are verified in double precision.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fermata.llm.links import components, forest
+from fermata.llm.links import components, stars
 from fermata.llm.storage import stored
 from fermata.llm.words import mix
 
@@ -27,6 +28,9 @@ LAYER = 16
 SHARDS = 8
 SHARD_ROWS = 100_000
 QUERIES = 512
+BEAM = 32
+AUDITED = 32
+PAIRS = 100_000
 
 
 @dataclass
@@ -118,27 +122,42 @@ class Graph:
 def _links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The verified links of ``queries`` (double precision), in parts.
 
-    A query searches again with a wider beam if links fill half of its beam, and so do all queries of
-    a block whose audit finds too few of the true links.
+    A query whose links fill half of its beam lies in a dense region, where a graph search would have to
+    open most of it: it is compared with the whole shard. The others search again with a wider beam if
+    the audit of their block finds too few of the true links.
     """
     loose = least - 1e-4
+
+    def sure(q: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [np.einsum("ed,ed->e", queries[q[i:i + PAIRS]], exact[k[i:i + PAIRS]]) for i in range(0, len(q), PAIRS)]
+        real = np.concatenate([np.zeros(0), *parts]) >= least
+        return q[real], k[real]
+
     for low in range(0, len(queries), QUERIES):
-        waiting, beam = np.arange(low, min(len(queries), low + QUERIES)), 32
+        waiting, beam = np.arange(low, min(len(queries), low + QUERIES)), BEAM
         while len(waiting):
             asked = queries[waiting].astype(np.float32)
             q, k = graph.search(asked, beam, loose)
-            wider = 2 * np.bincount(q, minlength=len(waiting)) > beam
-            truth = (asked[::16] @ graph.vectors.T >= loose).sum()
-            wider |= (q % 16 == 0).sum() < recall * truth
-            wider &= beam < len(graph.vectors)
-            q, k = waiting[q[~wider[q]]], k[~wider[q]]
-            sure = np.einsum("ed,ed->e", queries[q], exact[k]) >= least
-            yield q[sure], k[sure]
-            waiting, beam = waiting[wider], 4 * beam
-
-
-def _array(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+            full = 2 * np.bincount(q, minlength=len(waiting)) > beam
+            dense = np.flatnonzero(full)
+            for i in range(0, len(dense), AUDITED):
+                some = dense[i:i + AUDITED]
+                of, near = np.nonzero(asked[some] @ graph.vectors.T >= loose)
+                yield sure(waiting[some[of]], near)
+            q, k, waiting, asked = (np.cumsum(~full) - 1)[q[~full[q]]], k[~full[q]], waiting[~full], asked[~full]
+            step = max(1, len(waiting) // AUDITED)
+            truth = (asked[::step] @ graph.vectors.T >= loose).sum()
+            if (q % step == 0).sum() >= recall * truth or beam >= len(graph.vectors):
+                yield sure(waiting[q], k)
+                break
+            beam *= 4
+
+
+def _unit(column: pa.Array) -> np.ndarray:
+    """Vectors of length one; dividing by the largest component first keeps squares within range."""
+    v = column.flatten().to_numpy().reshape(len(column), -1)
+    v = v / np.abs(v).max(axis=1, keepdims=True)
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.98) -> DataFrame:
@@ -165,22 +184,18 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.98
         shard, held, graph = None, [], None
 
         def answer(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids, queries = batch.column("node").to_numpy(), _array(batch.column("embedding"))
-            queries /= np.linalg.norm(queries / np.abs(queries).max(axis=1, keepdims=True), axis=1, keepdims=True) * np.abs(queries).max(axis=1, keepdims=True)
-            counts, pairs = np.zeros(len(ids), np.int64), []
+            ids, queries = batch.column("node").to_numpy(), _unit(batch.column("embedding"))
+            counts, found = np.zeros(len(ids), np.int64), [np.zeros((0, 2), np.int64)]
             for q, k in _links(graph, exact, queries, least, recall):
                 other = ids[q] != names[k]
                 q, k = q[other], k[other]
                 counts += np.bincount(q, copies[k], len(ids)).astype(np.int64)
-                pairs.append(np.stack([ids[q], names[k]], axis=1))
-            pairs = np.concatenate(pairs)
-            places, inverse = np.unique(pairs, return_inverse=True)
-            tree = np.array(forest(len(places), map(tuple, inverse.reshape(-1, 2).tolist())), np.int64).reshape(-1, 2)
-            some = np.flatnonzero(counts)
+                found.append(stars(np.stack([ids[q], names[k]], axis=1)))
+            groups, some = stars(np.concatenate(found)), np.flatnonzero(counts)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([ids[some], places[tree[:, 0]]]).astype(np.int64)),
-                 pa.array([None] * len(some) + places[tree[:, 1]].tolist(), pa.int64()),
-                 pa.array(np.concatenate([counts[some], np.zeros(len(tree), np.int64)]))], ["a", "b", "n"])
+                [pa.array(np.concatenate([ids[some], groups[:, 0]])),
+                 pa.array([None] * len(some) + groups[:, 1].tolist(), pa.int64()),
+                 pa.array(np.concatenate([counts[some], np.zeros(len(groups), np.int64)]))], ["a", "b", "n"])
 
         for batch in batches:
             for number in dict.fromkeys(batch.column("shard").to_pylist()):
@@ -194,9 +209,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.98
                     if graph is None:
                         rows = pa.Table.from_batches(held).combine_chunks()
                         names, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-                        exact = _array(rows["embedding"])
-                        top = np.abs(exact).max(axis=1, keepdims=True)
-                        exact /= np.linalg.norm(exact / top, axis=1, keepdims=True) * top
+                        exact = _unit(pa.concat_arrays(rows["embedding"].chunks))
                         graph = Graph.build(exact.astype(np.float32), names)
                     yield answer(part.filter(pa.array(asks)))
 
