@@ -139,7 +139,17 @@ def stop_batches(cmds: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def apply_batch_commands(cmds: DataFrame, batches: DataFrame) -> DataFrame:
-    """The batch registry after applying the whole start/stop log to the export."""
+    """The batch registry after applying the start/stop log, with ``last_command_id`` on every row.
+
+    A registry that already has ``last_command_id`` gets only the later commands, so applying a log
+    again changes nothing.
+    """
+    applied = None
+    if "last_command_id" in batches.columns:
+        applied = batches.agg(F.max("last_command_id")).first()[0]
+    if applied is not None:
+        cmds = cmds.filter(F.col("command_id") > applied)
+    last = cmds.agg(F.max("command_id")).first()[0]
     stops = cmds.filter((F.col("action") == "stop") & F.col("pill_id").isNotNull())
     stopped_pills = stops.select("pill_id").distinct()
     exported = batches.withColumn("_pid", F.lower("pill_device_id"))
@@ -161,7 +171,7 @@ def apply_batch_commands(cmds: DataFrame, batches: DataFrame) -> DataFrame:
                    F.when(F.col("_last_stop") > F.col("batch_id"), F.lit("done")).otherwise(F.lit("active"))
                    .alias("status"),
                    F.lit("lag").alias("current_phase")))
-    return old.unionByName(new)
+    return old.unionByName(new).withColumn("last_command_id", F.lit(applied if last is None else last).cast("long"))
 
 
 def setpoint_log(cmds: DataFrame, batches: DataFrame, controller: DataFrame) -> DataFrame:

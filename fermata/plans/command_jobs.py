@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fermata.operators import commands as cm
 from fermata.operators import dimensions as dim
 from fermata.plans.inputs import Inputs
+from fermata.sources.versions import read_latest, write_version
 
 
 def _resolved(inp: Inputs) -> DataFrame:
@@ -38,7 +39,18 @@ def stop_batches(spark: SparkSession, root: str) -> DataFrame:
 def apply_batch_commands(spark: SparkSession, root: str) -> DataFrame:
     """The batch registry after applying the whole command log."""
     inp = Inputs(spark, root)
-    return cm.apply_batch_commands(_resolved(inp), inp.t.batches)
+    return cm.apply_batch_commands(_resolved(inp), inp.t.batches).drop("last_command_id")
+
+
+def store_batch_registry(spark: SparkSession, root: str, registry: str) -> str:
+    """Apply the commands that the versioned table ``registry`` lacks and write its next version.
+
+    The first version starts from the exported batches. Returns the path of the new version.
+    """
+    inp = Inputs(spark, root)
+    stored = read_latest(spark, registry)
+    batches = inp.t.batches if stored is None else stored
+    return write_version(cm.apply_batch_commands(_resolved(inp), batches), registry)
 
 
 def setpoint_log(spark: SparkSession, root: str) -> DataFrame:

@@ -91,3 +91,16 @@ def test_guards(spark):
     assert got[1].batch_ready_to_package is True
     assert float(got[2].recommended_controller_target_c) == 21.0
     assert got[2].batch_ready_to_package is False and got[3].batch_ready_to_package is False
+
+
+def test_applying_a_log_again_changes_nothing(spark):
+    batches = spark.createDataFrame([(1, "P1", "c1", T, "x", "active", "fermenting", None)], BATCH)
+    log = [_cmd(11, "start", "p1"), _cmd(12, "stop", "p1"), _cmd(13, "start", "p1"), _cmd(14, "stop", "p1"),
+           _cmd(15, "start", "p1")]
+    once = cm.apply_batch_commands(spark.createDataFrame(log, CMD), batches)
+    rows = sorted(once.collect())
+    assert [(r.batch_id, r.status) for r in rows] == [(1, "done"), (13, "done"), (15, "active")]
+    assert sorted(cm.apply_batch_commands(spark.createDataFrame(log, CMD), once).collect()) == rows
+    longer = cm.apply_batch_commands(spark.createDataFrame(log + [_cmd(16, "stop", "p1")], CMD), once)
+    assert {(r.batch_id, r.status, r.last_command_id) for r in longer.collect()} == {
+        (1, "done", 16), (13, "done", 16), (15, "done", 16)}
