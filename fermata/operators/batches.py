@@ -256,17 +256,21 @@ def apply_phase_changes(batches: DataFrame, changes: DataFrame, phase_log: DataF
                          ).drop("_l", "_lc")
 
 
-def phase_timeline(phase_log: DataFrame, batches: DataFrame) -> DataFrame:
-    """Runs of consecutive checks with the same phase, per batch."""
+def phase_runs(phase_log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Runs of consecutive checks with the same phase, per batch, numbered from 1 in ``run``."""
     rows = kept_phases(phase_log, batches)
     w = Window.partitionBy("batch_id").orderBy("checked_at", "log_id")
     starts = rows.withColumn("_new", (F.lag("phase").over(w).isNull()
                                       | (F.lag("phase").over(w) != F.col("phase"))).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("batch_id", "_run").agg(
+    runs = starts.withColumn("run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("batch_id", "run").agg(
         F.first("phase").alias("phase"), F.min("checked_at").alias("from_at"),
-        F.max("checked_at").alias("to_at"), F.count(F.lit(1)).alias("n_checks")
-    ).select("batch_id", "phase", "from_at", "to_at", "n_checks")
+        F.max("checked_at").alias("to_at"), F.count(F.lit(1)).alias("n_checks"))
+
+
+def phase_timeline(phase_log: DataFrame, batches: DataFrame) -> DataFrame:
+    """The phase runs of each batch, without their numbers."""
+    return phase_runs(phase_log, batches).select("batch_id", "phase", "from_at", "to_at", "n_checks")
 
 
 def phase_duration_stats(timeline: DataFrame, batches: DataFrame) -> DataFrame:
@@ -280,9 +284,11 @@ def phase_duration_stats(timeline: DataFrame, batches: DataFrame) -> DataFrame:
 # ---- summaries ---------------------------------------------------------------------------------
 
 def batch_summary(batches: DataFrame, ranges: DataFrame, pill: DataFrame, control_log: DataFrame,
-                  timeline: DataFrame, until) -> DataFrame:
+                  phases: DataFrame, until) -> DataFrame:
     """Per finished batch: OG, FG, alcohol, days, setpoint changes and phase runs.
 
+    ``phases`` are numbered runs as from :func:`phase_runs`; the last one gives the final phase.
+
     Finished batches without a pill have no readings but still get a row.
     """
     spans = ranges.select("batch_id", "next_start")
@@ -300,8 +306,8 @@ def batch_summary(batches: DataFrame, ranges: DataFrame, pill: DataFrame, contro
     n_chg = (done.join(logs, (F.col("controller_id") == F.col("l_dev"))
                        & F.col("l_t").between(F.col("start_date"), F.col("range_end")))
              .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_setpoint_changes")))
-    runs = timeline.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_phase_runs"),
-                                            F.max(F.struct("from_at", "phase")).alias("_fp"))
+    runs = phases.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_phase_runs"),
+                                          F.max(F.struct("run", "phase")).alias("_fp"))
     j = (done.join(agg, "batch_id", "left").join(n_chg, "batch_id", "left").join(runs, "batch_id", "left"))
     og, fg = F.col("_og.p_sg"), F.col("_fg.p_sg")
     return j.select("batch_id", "beer_name", og.alias("og"), fg.alias("fg"),

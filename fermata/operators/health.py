@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fermata.functions.expr import (MICROS_PER_HOUR, hours_between, micros, minutes_between,
@@ -71,12 +71,17 @@ def distinct_readings(pill_raw: DataFrame, controller_raw: DataFrame) -> DataFra
 
 
 def previous_reading(readings: DataFrame, key: str, time: str, values: list[str]) -> DataFrame:
-    """Each reading with the device's previous reading (``_prev`` struct), skew-safe."""
-    ev = readings.select(F.col(key).alias("_ek"), F.col(time).alias("_et"),
-                         *[F.col(v).alias(f"_v_{v}") for v in values])
-    out = asof(readings, key, time, ev, "_ek", "_et",
-               {"_prev": (None, [f"_v_{v}" for v in values])}, strict=True)
-    return out
+    """Each reading with the device's previous reading (``_prev`` struct); times of a device are distinct.
+
+    Windows hold one device's day, or one row for each of its days, so a busy device is no hot spot.
+    """
+    reading = F.struct(F.col(time).alias("t"), *[F.col(v).alias(f"_v_{v}") for v in values])
+    rows = readings.withColumn("_day", utc_day(time))
+    days = rows.groupBy(key, "_day").agg(F.max(reading).alias("_last"))
+    days = days.select(key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_before"))
+    same_day = F.lag(reading).over(Window.partitionBy(key, "_day").orderBy(time))
+    return (rows.withColumn("_prev", same_day).join(days, [key, "_day"], "left")
+            .withColumn("_prev", F.coalesce("_prev", "_before")).drop("_day", "_before"))
 
 
 def sensor_uptime_daily(pill_raw: DataFrame, controller_raw: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def controller_tracking_error(controller: DataFrame, settle_hours: float = 2.0)
         F.max(err).alias("max_abs_error_c"))
 
 
-def approx_reporting_devices(pill_raw: DataFrame, controller_raw: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_reporting_devices(pill_raw: DataFrame, controller_raw: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct reporting devices per sensor and day, from mergeable HLL sketches."""
     r = tagged_raw(pill_raw, controller_raw, measures=False)
     return r.groupBy("sensor", utc_day("time_utc").alias("day")).agg(

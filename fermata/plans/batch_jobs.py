@@ -88,8 +88,8 @@ def phase_duration_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(inp: Inputs) -> DataFrame:
-    timeline = bt.phase_timeline(inp.t.phase_log, inp.t.batches)
-    return bt.batch_summary(inp.batches, inp.batch_ranges, inp.pill, inp.t.control_log, timeline, inp.until)
+    phases = bt.phase_runs(inp.t.phase_log, inp.t.batches)
+    return bt.batch_summary(inp.batches, inp.batch_ranges, inp.pill, inp.t.control_log, phases, inp.until)
 
 
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
