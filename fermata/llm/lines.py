@@ -1,8 +1,9 @@
 """Line de-duplication by overlapping windows of consecutive lines, in built-in column functions only.
 
-Every run of three non-blank lines in a document is a window. A window that stands anywhere else
-before (in a document with a smaller id, or earlier in the same one) marks its lines; marked lines
-of overlapping windows merge, and go. Single repeated lines stay, as headings and short answers do.
+Every run of three non-blank lines in a document is a window, and so is every run of one or two that
+holds more than 50 words. A window that stands anywhere else before (in a document with a smaller id,
+or earlier in the same one) marks its lines; marked lines of overlapping windows merge, and go. Other
+single repeated lines stay, as headings and short answers do.
 """
 
 from __future__ import annotations
@@ -13,24 +14,37 @@ from pyspark.sql import functions as F
 from fermata.llm.storage import stored
 
 
-def _windows(width: int) -> Column:
-    """Array of (start, end, h, g): line numbers and two hashes of each window of trimmed lines."""
-    full = F.filter(F.transform("lines", lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
-                    lambda x: x["line"] != "")
-    starts = F.when(F.size("full") >= width, F.sequence(F.lit(0), F.size("full") - width)).otherwise(F.array().cast("array<int>"))
+def _windows(width: int, most_words: int) -> tuple[Column, Column]:
+    """Array of (start, end, h, g): line numbers and two hashes of each window of trimmed lines; and its column ``full``."""
 
-    def window(i: Column) -> Column:
-        own = [F.get("full", i + k) for k in range(width)]
-        text = [x["line"] for x in own]
-        return F.struct(own[0]["at"].alias("start"), own[-1]["at"].alias("end"),
-                        F.xxhash64(*text).alias("h"), F.hash(*text).alias("g"))
+    def line_of(line: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.trim(line).alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
 
-    return F.inline(F.transform(starts, window)), full
+    full = F.filter(F.transform("lines", line_of), lambda x: x["line"] != "")
 
+    def windows(size: int) -> Column:
+        def own(i: Column) -> list[Column]:
+            return [F.get("full", i + k) for k in range(size)]
 
-def repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
-    """(doc_id, covered): the numbers of the lines, from 0, that later copies of windows cover."""
-    windows, full = _windows(width)
+        def window(i: Column) -> Column:
+            text = [x["line"] for x in own(i)]
+            return F.struct(own(i)[0]["at"].alias("start"), own(i)[-1]["at"].alias("end"),
+                            F.xxhash64(*text).alias("h"), F.hash(*text).alias("g"))
+
+        starts = F.when(F.size("full") >= size, F.sequence(F.lit(0), F.size("full") - size)).otherwise(F.array().cast("array<int>"))
+        if size < width:
+            starts = F.filter(starts, lambda i: sum((x["words"] for x in own(i)), F.lit(0)) > most_words)
+        return F.transform(starts, window)
+
+    return F.inline(F.concat(*[windows(size) for size in range(1, width + 1)])), full
+
+
+def repeated_lines(docs: DataFrame, width: int = 3, most_words: int = 50) -> DataFrame:
+    """(doc_id, covered): the numbers of the lines, from 0, that later copies of windows cover.
+
+    Runs of fewer than ``width`` lines are windows if they hold more than ``most_words`` words.
+    """
+    windows, full = _windows(width, most_words)
     lines = docs.select("doc_id", F.split("text", "\n").alias("lines")).withColumn("full", full)
     windows = stored(lines.select("doc_id", windows), "windows")
     place = F.struct("doc_id", "start")
@@ -40,14 +54,15 @@ def repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("covered"))
 
 
-def without_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, width: int = 3, most_words: int = 50) -> DataFrame:
     """``docs`` with later copies of line windows taken out of ``text``, and the count ``n_removed_lines``.
 
     Columns other than doc_id and text pass through. A null text stays null; texts with fewer than
-    ``width`` non-blank lines stay as they are; a text of which every line goes becomes empty. Rows
-    that repeat a doc_id count as one document and are cut alike; rows without a doc_id stay whole.
+    ``width`` non-blank lines and at most ``most_words`` words stay as they are; a text of which every
+    line goes becomes empty. Rows that repeat a doc_id count as one document and are cut alike; rows
+    without a doc_id stay whole.
     """
-    covered = repeated_lines(docs.select("doc_id", "text").filter("doc_id is not null"), width).select(
+    covered = repeated_lines(docs.select("doc_id", "text").filter("doc_id is not null"), width, most_words).select(
         F.col("doc_id").alias("_doc_id"), F.col("covered").alias("_covered"))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_covered")

@@ -68,6 +68,17 @@ def test_later_line_windows_go(frame):
         1: (docs[0][1], 0), 2: ("start b\nend b\none line", 4), 3: ("", 4), 4: (docs[3][1], 0), 5: (None, 0), None: (shared, 0), 6: ("", 0)}
 
 
+def test_later_copies_of_long_passages_go_whatever_their_lines(frame):
+    long, half, rest = (" ".join(prose(seed, n)) for seed, n in ((1, 51), (2, 30), (3, 21)))
+    short = " ".join(prose(4, 50))
+    docs = [(1, f"start a\n{long}\nend a"), (2, long), (3, f"start b\n {long} \nend b\n{long}"), (4, f"{half}\n\n{rest}"),
+            (5, f"start c\n{half}\n{rest}"), (6, f"{half}\nother"), (7, short), (8, short)]
+    got = lines.without_repeated_lines(frame(docs, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got.collect()} == {
+        1: (docs[0][1], 0), 2: ("", 1), 3: ("start b\nend b", 2), 4: (docs[3][1], 0), 5: ("start c", 2), 6: (docs[5][1], 0),
+        7: (short, 0), 8: (short, 0)}
+
+
 @needs_tokenizers
 def test_token_ids_come_back_by_key(spark, frame, tmp_path):
     from tokenizers import Tokenizer
