@@ -1,7 +1,8 @@
 """Set-similarity join of documents on word shingles, with partition signatures.
 
 Two documents link when the Jaccard similarity of their sets of distinct word shingles reaches the
-threshold. The join is exact up to 40-bit hash values. Its candidates come from signatures that
+threshold. Distinct shingles are counted by 64-bit hash values. Sets of at least ``LARGE`` features are
+compared by these too, others by the upper 40 bits, which suffice for them. The join's candidates come from signatures that
 partition the feature domain: similar sets of about equal size differ in few features, so if there
 are more partitions than differences, at least one partition holds the same features in both, and a
 hash of (partition, its features) is a signature that they share.
@@ -34,15 +35,20 @@ FEATURES_PER_PARTITION = 1.5
 COUNT_BITS = 22
 FILTER_BITS = 24
 BLOCK = 256
+LARGE = 1 << 16
+SHORT = np.uint64(24)  # a hash shifted right by so many bits is the short form that sets of all sizes have
 
 
 def pack(values: np.ndarray) -> bytes:
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    """The hashes of one set: all eight bytes of each in a large set, the upper five in others."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 0 if len(values) >= LARGE else 3:].tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    out = np.zeros((len(packed) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    """The hashes of one set, with zeros for the bytes that were not kept."""
+    kept = 8 if len(packed) >= 8 * LARGE else 5
+    out = np.zeros((len(packed) // kept, 8), np.uint8)
+    out[:, 8 - kept:] = np.frombuffer(packed, np.uint8).reshape(-1, kept)
     return out.view("<u8").ravel()
 
 
@@ -53,7 +59,7 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
         for batch in chunks(batches):
             found, rows = words(batch.column("text")), []
             for start, end in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist()):
-                values = np.unique(shingles(found.hashes[start:end], width) >> np.uint64(24))
+                values = np.unique(shingles(found.hashes[start:end], width))
                 key = int(mix(np.array([mix(values).sum() + np.uint64(len(values))])).view(np.int64)[0])
                 rows.append((len(values), key if len(values) else None, pack(values)))
             sizes, keys, packed = zip(*rows)
@@ -77,7 +83,7 @@ def frequent_features(sets: DataFrame, bits: int = COUNT_BITS) -> np.ndarray:
         for batch in batches:
             packed = [x for x in batch.column("features").to_pylist() if x]
             for i in range(0, len(packed), 1000):
-                slots = unpack(b"".join(packed[i:i + 1000])) & np.uint64((1 << bits) - 1)
+                slots = (np.concatenate([unpack(x) for x in packed[i:i + 1000]]) >> SHORT) & np.uint64((1 << bits) - 1)
                 np.add.at(seen, slots.astype(np.int64), 1)
         mean = seen.mean()
         slots = np.flatnonzero(seen >= mean + 8 * np.sqrt(mean) + 8)
@@ -91,7 +97,7 @@ def frequent_features(sets: DataFrame, bits: int = COUNT_BITS) -> np.ndarray:
 
 
 def signatures(values: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set of features for similarities of at least ``percent`` in 100."""
+    """The signatures of one set of short features for similarities of at least ``percent`` in 100."""
     size = len(values)
     largest = size * 100 // percent
     differences = (size + largest) * (100 - percent) // (100 + percent)
@@ -118,7 +124,7 @@ def signature_rows(sets: DataFrame, frequency: np.ndarray, percent: int) -> Data
         for batch in batches:
             keys, packed = batch.column("set_key").to_numpy(zero_copy_only=False), batch.column("features")
             for start in range(0, len(keys), 500):
-                own = [signatures(unpack(x.as_py()), table.value, percent) for x in packed[start:start + 500]]
+                own = [signatures(unpack(x.as_py()) >> SHORT, table.value, percent) for x in packed[start:start + 500]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(own).view(np.int64)),
                      pa.array(np.repeat(keys[start:start + 500], [len(x) for x in own]).astype(np.int64))],
@@ -127,27 +133,38 @@ def signature_rows(sets: DataFrame, frequency: np.ndarray, percent: int) -> Data
     return sets.filter("set_key is not null").select("set_key", "features").mapInArrow(sign, "signature long, set_key long")
 
 
+def common_features(sets: list[np.ndarray]) -> np.ndarray:
+    """How many features each two of the sets have in common."""
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        i, j = np.searchsorted(column, [low, low + 4096])
+        held = np.zeros((len(sets), min(4096, int(column[-1]) + 1 - low)), np.float32)
+        held[owner[i:j], column[i:j] - low] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which two of the unpacked sets are similar; two large ones are compared by their whole hashes."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    large = np.flatnonzero(sizes >= LARGE)
+    common = common_features([x >> SHORT for x in sets]) if len(large) < len(sets) else np.zeros((len(sets), len(sets)), np.int64)
+    if len(large):
+        common[np.ix_(large, large)] = common_features([sets[i] for i in large])
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
 def verified(members: DataFrame, percent: int) -> DataFrame:
     """Links among the sets of each group, as (a, b); the rows of a group stand together, sorted."""
 
     def links(rows: list[tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
-        keys = [key for key, _ in rows]
-        sets = [unpack(x) for _, x in rows]
-        sizes = np.array([len(x) for x in sets], np.int64)
-        values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
-        owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        order = np.argsort(column, kind="stable")
-        owner, column = owner[order], column[order]
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            i, j = np.searchsorted(column, [low, low + 4096])
-            held = np.zeros((len(sets), min(4096, int(column[-1]) + 1 - low)), np.float32)
-            held[owner[i:j], column[i:j] - low] = 1
-            common += held @ held.T
-        common = common.astype(np.int64)
-        for a, b in linked(100 * common >= percent * (sizes[:, None] + sizes - common)):
-            yield keys[a], keys[b]
+        for a, b in linked(similar([unpack(packed) for _, packed in rows], percent)):
+            yield rows[a][0], rows[b][0]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows, found = None, [], []

@@ -59,6 +59,18 @@ def test_similar_documents_equal_brute_force(frame):
         [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))], key=str)
 
 
+def test_shingles_with_nearly_equal_hashes_count_each(frame):
+    got = jaccard.similar_documents(frame([(1, "1034548 1558088", "en", "")], DOC), width=1)
+    assert rows_of(got, "doc_id", "n_shingles") == [(1, 2)]
+
+
+def test_large_sets_are_compared_by_whole_hashes():
+    upper = np.arange(1, jaccard.LARGE + 1, dtype=np.uint64) << np.uint64(24)
+    a, b, part = upper + np.uint64(1), upper + np.uint64(2), upper[:jaccard.LARGE - 1] + np.uint64(3)
+    sets = [jaccard.unpack(jaccard.pack(x)) for x in (a, b, a, part)]
+    assert np.argwhere(np.triu(jaccard.similar(sets, 75), 1)).tolist() == [[0, 2], [0, 3], [1, 3], [2, 3]]
+
+
 def test_later_line_windows_go(frame):
     shared = "one line\ntwo line\nthree line\nfour line"
     docs = [(1, f"start a\n{shared}\nend a", "en", ""), (2, f"start b\n{shared}\nend b\none line", "en", ""), (3, shared, "en", ""),
