@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fermata.llm.labelled import odds_ratio, sample_by_class
 from fermata.llm.words import chunks, text_bytes, words
 
 CONTENT = ("distinct_words", "repeats_last_word", "word_length", "words_without_letters", "words_ending_in_marks", "upper_words")
@@ -106,8 +107,10 @@ class CoTrained:
     together: Logistic
 
     @classmethod
-    def fit(cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> CoTrained:
-        """``labelled`` and ``pool`` hold both views' features of the same documents."""
+    def fit(cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
+            share: float) -> CoTrained:
+        """``labelled`` and ``pool`` hold both views' features of the same documents; ``share`` of all documents is good."""
+        shift = np.log(odds_ratio(share, y.mean()))
         aside = np.arange(len(y)) % 4 == 0
         own = [[x[~aside] for x in labelled] for _ in range(2)]  # what each classifier learns from
         targets, free = [y[~aside], y[~aside]], np.ones(len(pool[0]), bool)
@@ -116,15 +119,17 @@ class CoTrained:
             if turn == ROUNDS:
                 break
             for teacher, pupil in ((0, 1), (1, 0)):
-                logits = np.where(free, views[teacher].logit(pool[teacher]), 0.0) if len(free) else np.zeros(0)
-                good = max(1, int(GROWTH * y.mean()))
+                logits = np.where(free, views[teacher].logit(pool[teacher]) + shift, 0.0) if len(free) else np.zeros(0)
+                good = max(1, int(GROWTH * share))
                 order = np.argsort(logits)
                 sure = np.concatenate([order[:GROWTH - good + 1], order[-good:]]) if len(order) > GROWTH else order[:0]
                 sure = np.unique(sure[np.abs(logits[sure]) > 3])
                 own[pupil] = [np.concatenate([own[pupil][v], pool[v][sure]]) for v in range(2)]
                 targets[pupil] = np.concatenate([targets[pupil], logits[sure] > 0])
                 free[sure] = False
-        return cls(views, Logistic.fit(np.stack([v.logit(x[aside]) for v, x in zip(views, labelled)], 1), y[aside]))
+        together = Logistic.fit(np.stack([v.logit(x[aside]) for v, x in zip(views, labelled)], 1), y[aside])
+        together.weights[-1] += shift
+        return cls(views, together)
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         logits = np.stack([self.views[0].logit(content), self.views[1].logit(metadata)], axis=1)
@@ -143,13 +148,13 @@ def _features(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 4000) -> CoTrained | None:
-    """Fit on at most ``most`` labelled and ``most`` unlabelled documents, those whose ids hash lowest.
+    """Fit on at most ``most`` labelled documents, drawn per class, and ``most`` unlabelled ones, whose ids hash lowest.
 
     ``labels`` has doc_id and quality (0 or 1); null labels don't count, and of several for one id the
-    lowest counts. Returns None unless both classes have at least eight documents in the sample.
+    lowest counts. Returns None unless at least eight documents of either class have labels.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample, share = sample_by_class(docs, known, "good", most)
     other = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     other = other.join(F.broadcast(sample), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
     chosen = docs.select("doc_id", "text", "lang").join(F.broadcast(sample.union(other)), "doc_id")
@@ -160,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 4000) -> CoTrained | N
         return None
     content, metadata = (np.array(rows[c].tolist()) for c in ("content", "metadata"))
     order = np.lexsort((*metadata[known].T, *content[known].T, y))  # the same folds for any order of rows
-    return CoTrained.fit((content[known][order], metadata[known][order]), y[order], (content[~known], metadata[~known]))
+    return CoTrained.fit((content[known][order], metadata[known][order]), y[order], (content[~known], metadata[~known]), share)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fermata.llm.labelled import odds_ratio, sample_by_class
 from fermata.llm.words import BYTE_VALUES, WHITE_SPACE, Words, chunks, mix, words
 
 BITS = 18
@@ -84,6 +85,7 @@ def telling(x: Sparse, toxic: np.ndarray, least: float = 3.0) -> Sparse:
 class CumulativeLink:
     weights: np.ndarray
     thresholds: np.ndarray
+    odds: float = 1.0  # the odds of toxic texts at large, as a multiple of those in the sample
 
     @classmethod
     def fit(cls, x: Sparse, grade: np.ndarray, steps: int = 200, rate: float = 0.1, ridge: float = 1e-4) -> CumulativeLink:
@@ -107,17 +109,21 @@ class CumulativeLink:
 
     def above(self, x: Sparse) -> np.ndarray:
         """P(grade > k) for k = 0, 1, 2, one row per text."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds - x.dot(self.weights)[:, None], -30, 30)))
+        sampled = 1 / (1 + np.exp(np.clip(self.thresholds - x.dot(self.weights)[:, None], -30, 30)))
+        return sampled * self.odds / (1 + sampled[:, :1] * (self.odds - 1))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> CumulativeLink | None:
-    """Fit on at most ``most`` labelled documents, those whose ids hash lowest.
+    """Fit on at most ``most`` labelled documents, drawn per class.
+
+    Probabilities are those for the classes' shares among all labels. They are corrected after the fit,
+    as weights in it would leave a rare class too little weight against the ridge penalty.
 
     ``labels`` has doc_id and toxic (0 or 1); null labels don't count, and of several for one id the
-    highest counts. Returns None unless the sample has at least eight documents of either kind.
+    highest counts. Returns None unless at least eight documents of either kind have labels.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample, share = sample_by_class(docs, known, "toxic", most)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -137,7 +143,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> CumulativeLin
     x = Sparse(np.frombuffer(b"".join(rows.slots), "<i4").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f4"),
                np.concatenate([[0], np.cumsum(sizes)]))
     x = telling(x, toxic)
-    return CumulativeLink.fit(x, grades(x, toxic))
+    model = CumulativeLink.fit(x, grades(x, toxic))
+    model.odds = odds_ratio(share, toxic.mean())
+    return model
 
 
 def with_severity(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:

@@ -172,6 +172,22 @@ def test_quality_and_toxicity_on_held_out_rows(frame):
     assert all(r.keep for r in quality.with_quality(frame(docs[:9], DOC), known.limit(0)).collect())
 
 
+def test_rare_classes_are_learned_from_all_labels(frame):
+    # Invented junk and insults for this test.
+    docs, labels = [], [(i, 1, 0) for i in range(5000, 6000)]
+    for i in range(1200):
+        text = " ".join(w.upper() + "!!" for w in prose(i, 60)) if i % 40 == 1 else " ".join(prose(i, 60)) + "."
+        docs.append((i, text + (" grobble snark" if i % 40 == 0 else ""), "en", ""))
+        labels.append((i, int(i % 40 != 1), int(i % 40 == 0)))
+    frame_docs, known = frame(docs, DOC), frame(labels, "doc_id long, quality int, toxic int")
+    toxic, good = toxicity.train(frame_docs, known, most=120), quality.train(frame_docs, known, most=120)
+    texts = pa.array([text for _, text, _, _ in docs])
+    severe = toxic.above(toxicity.Sparse.of(texts))[:, 0] >= 0.3
+    kept = good.score(quality.content_features(texts), quality.metadata_features(texts, pa.array(["en"] * len(docs)))) >= 0.5
+    assert np.mean(severe == (np.arange(1200) % 40 == 0)) > 0.99
+    assert np.mean(kept == (np.arange(1200) % 40 != 1)) > 0.99
+
+
 def test_reworded_benchmark_items_are_found(frame):
     item = "Anna has 3 apples and buys 5 kg of pears from Bert before she gives 3 apples away again"
     docs = [f"text before. {item}. Text after", item.replace("3", "7").replace("5", "12").replace("Bert", "Carl"), "Anna has many apples and no pears at all today",
