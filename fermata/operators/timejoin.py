@@ -9,7 +9,7 @@ All three operators below work on fixed-width time buckets:
 ``asof``
     Latest (or earliest) event per probe key and time. Events in the probe's own bucket are found
     by an equi-join on ``(key, bucket)``; events in earlier buckets come from a per-bucket summary
-    (a partial aggregation), carried forward with a running ``last(ignorenulls)`` over the
+    (a partial aggregation), carried forward with a running maximum (or minimum) over the
     distinct ``(key, bucket)`` pairs. That window holds one row per key and bucket, so its size is
     bounded by the time span, not by how many readings a device sends.
 
@@ -39,7 +39,8 @@ def _pick_struct(time_col: str, values: list[str], cond: Column | None) -> Colum
 
 def asof(probes: DataFrame, probe_key: str, probe_time: str, events: DataFrame, event_key: str,
          event_time: str, picks: dict[str, tuple[Column | None, list[str]]],
-         direction: str = "backward", strict: bool = False, bucket: int = HOUR) -> DataFrame:
+         direction: str = "backward", strict: bool = False, bucket: int = HOUR,
+         rank: str | None = None) -> DataFrame:
     """Add, per probe row, the nearest event on one side of ``probe_time`` with the same key.
 
     ``picks`` maps an output column to ``(condition, value columns)``: the column is a struct
@@ -47,6 +48,10 @@ def asof(probes: DataFrame, probe_key: str, probe_time: str, events: DataFrame,
     or the earliest at or after it (``'forward'``) among events meeting the condition, or NULL.
     ``strict`` excludes events at exactly the probe time. Event times must be unique per key for
     the value columns to be determined.
+
+    ``rank`` names a second event time: of the events on the probe's side by ``event_time``, the one
+    that is latest (or earliest) by ``rank`` is taken, with ``rank`` as ``t``. So ``event_time`` can say
+    when an event became known, and ``rank`` when it happened.
     """
     backward = direction == "backward"
     reduce = F.max if backward else F.min
@@ -54,7 +59,7 @@ def asof(probes: DataFrame, probe_key: str, probe_time: str, events: DataFrame,
 
     ev = events.select(
         F.col(event_key).alias("_k"), F.col(event_time).alias("_t"),
-        *[_pick_struct(event_time, vals, cond).alias(name) for name, (cond, vals) in picks.items()])
+        *[_pick_struct(rank or event_time, vals, cond).alias(name) for name, (cond, vals) in picks.items()])
     ev = ev.filter(F.col("_k").isNotNull()).withColumn("_b", bucket_of("_t", bucket))
     pr = (probes.select(F.col(probe_key).alias("_k"), F.col(probe_time).alias("_p"))
           .filter(F.col("_k").isNotNull() & F.col("_p").isNotNull()).distinct()
@@ -75,7 +80,7 @@ def asof(probes: DataFrame, probe_key: str, probe_time: str, events: DataFrame,
                .unionByName(markers.withColumn("_m", F.lit(0))))
     order = [F.col("_b").asc(), F.col("_m").asc()] if backward else [F.col("_b").desc(), F.col("_m").asc()]
     w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = (stacked.select("_k", "_b", "_m", *[F.last(n, ignorenulls=True).over(w).alias(n) for n in names])
+    carried = (stacked.select("_k", "_b", "_m", *[reduce(n).over(w).alias(n) for n in names])
                .filter(F.col("_m") == 0).drop("_m"))
 
     found = (pr.join(same.withColumnsRenamed({n: f"_s_{n}" for n in names}), ["_k", "_p"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from fermata.plans import batch_jobs as bj
 from fermata.plans import command_jobs as cj
 from fermata.plans import fleet_jobs as fj
+from fermata.plans import review_jobs as rv
 from fermata.plans import snapshot_jobs as sj
 from fermata.plans import verdict_jobs as vj
 
@@ -66,6 +67,9 @@ JOBS = {
     "apply_batch_commands": cj.apply_batch_commands,
     "parse_chat_commands": cj.parse_chat_commands,
     "setpoint_log": cj.setpoint_log,
+    "late_data_review": rv.late_data_review,
+    "setpoint_reconciliation": rv.setpoint_reconciliation,
+    "pace_vs_style": rv.pace_vs_style,
 }
 
 BC = ["batch_id", "cutoff"]
@@ -94,4 +98,6 @@ KEYS = {
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
     "dry_hops_due": ["batch_id", "cutoff", "hop_day"], "apply_batch_commands": ["batch_id"],
     "parse_chat_commands": ["message_id"], "setpoint_log": ["command_id"],
+    "late_data_review": ["log_id"], "pace_vs_style": ["batch_id", "day_in"],
+    "setpoint_reconciliation": ["device_id", "outcome", "from_at", "log_id"],
 }

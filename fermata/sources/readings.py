@@ -38,8 +38,11 @@ def first_delivery(raw: DataFrame, measures: list[str]) -> DataFrame:
             .agg(F.min("fetched_at").alias("fetched_at"), *picks))
 
 
-def clean_pill_readings(raw: DataFrame) -> DataFrame:
-    """Stored pill readings: SG from the vendor's SG x 1000, all measures as decimal(18,13)."""
+def clean_pill_readings(raw: DataFrame, delivery: bool = False) -> DataFrame:
+    """Stored pill readings: SG from the vendor's SG x 1000, all measures as decimal(18,13).
+
+    With ``delivery``, ``fetched_at`` says when each reading was first delivered.
+    """
     first = first_delivery(raw, PILL_MEASURES)
     sg = round_half(F.col("gravity").cast("decimal(38,18)") / F.lit(1000), 13).cast(DEC)
     return first.select(
@@ -49,14 +52,19 @@ def clean_pill_readings(raw: DataFrame) -> DataFrame:
         F.col("gravity_velocity").cast(DEC).alias("gravity_velocity_sg_per_day"),
         F.col("battery_percent").cast(DEC).alias("battery_percent"),
         F.col("rssi_dbm").cast(DEC).alias("rssi_dbm"),
+        *(["fetched_at"] if delivery else []),
     )
 
 
-def clean_controller_readings(raw: DataFrame) -> DataFrame:
-    """Stored controller readings with decimal(18,13) measures; a NULL target stays NULL."""
+def clean_controller_readings(raw: DataFrame, delivery: bool = False) -> DataFrame:
+    """Stored controller readings with decimal(18,13) measures; a NULL target stays NULL.
+
+    With ``delivery``, ``fetched_at`` says when each reading was first delivered.
+    """
     first = first_delivery(raw, CONTROLLER_MEASURES)
     return first.select("device_id", "time_utc",
-                        *[F.col(m).cast(DEC).alias(m) for m in CONTROLLER_MEASURES])
+                        *[F.col(m).cast(DEC).alias(m) for m in CONTROLLER_MEASURES],
+                        *(["fetched_at"] if delivery else []))
 
 
 def tag_paired_controller(pill_readings: DataFrame, devices: DataFrame) -> DataFrame:
