@@ -49,9 +49,8 @@ def prep_alerts(spark: SparkSession, root: str) -> DataFrame:
     return vd.prep_alerts(_guarded(Inputs(spark, root, materialize=True)))
 
 
-def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
-    """Phase-log rows for analysed batches and times not logged yet."""
-    inp = Inputs(spark, root, materialize=True)
+def new_phase_log_rows(inp: Inputs) -> DataFrame:
+    """Phase-log rows for analysed batches and times that the landed phase log lacks."""
     known = inp.t.batches.select("batch_id")
     verdicts = _verdicts(inp).join(known, "batch_id", "left_semi")
     grid = points_grid(inp, verdicts)
@@ -61,6 +60,11 @@ def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
     return vd.phase_log_rows(verdicts, values, inp.t.phase_log)
 
 
+def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
+    """Phase-log rows for analysed batches and times not logged yet."""
+    return new_phase_log_rows(Inputs(spark, root, materialize=True))
+
+
 def error_rows(spark: SparkSession, root: str) -> DataFrame:
     """One alert row per workflow failure."""
     return vd.error_rows(Inputs(spark, root, materialize=True).t.workflow_failures)

@@ -35,8 +35,11 @@ def upsert(current: DataFrame | None, incoming: DataFrame, key: str,
     return newest_per_key(merged, key, list(order))
 
 
-def parse_devices(feed: DataFrame) -> DataFrame:
-    """Flatten device payloads; every row, valid or not, with a ``reject_reason`` column."""
+def parse_devices(feed: DataFrame, *kept: str) -> DataFrame:
+    """Flatten device payloads; every row, valid or not, with a ``reject_reason`` column.
+
+    Columns of ``feed`` named in ``kept`` stay.
+    """
     p = F.col("payload")
     device_id = F.lower(json_text(p, "$.id"))
     reason = (F.when(device_id.isNull(), F.lit("missing_id"))
@@ -44,7 +47,7 @@ def parse_devices(feed: DataFrame) -> DataFrame:
                     F.lit("unknown_type")))
     is_pill = F.col("device_type") == "pill"
     return feed.select(
-        device_id.alias("device_id"),
+        *kept, device_id.alias("device_id"),
         json_text(p, "$.name").alias("device_name"),
         F.col("device_type"),
         F.when(is_pill, F.lower(json_text(p, "$.pairedDeviceId"))).alias("paired_device_id"),
@@ -71,11 +74,18 @@ def null_name_devices(devices: DataFrame) -> DataFrame:
     return devices.filter(F.col("device_name").isNull())
 
 
-def flatten_recipes(feed: DataFrame) -> DataFrame:
-    """Every recipe sync row flattened to the stored recipe columns (rows without a name dropped)."""
+def _without_id_or_name(key: str) -> Column:
+    return F.when(F.col(key).isNull(), "missing_id").when(F.col("name").isNull(), "missing_name").alias("reject_reason")
+
+
+def parse_recipes(feed: DataFrame, *kept: str) -> DataFrame:
+    """Flatten recipe payloads; every row, valid or not, with a ``reject_reason`` column.
+
+    Columns of ``feed`` named in ``kept`` stay.
+    """
     p = F.col("payload")
-    return (feed.select(
-        json_text(p, "$._id").alias("recipe_id"),
+    return feed.select(
+        *kept, json_text(p, "$._id").alias("recipe_id"),
         json_text(p, "$.name").alias("name"),
         json_text(p, "$.style.name").alias("style_name"),
         json_decimal(p, "$.og").alias("og"),
@@ -84,7 +94,12 @@ def flatten_recipes(feed: DataFrame) -> DataFrame:
         json_decimal(p, "$.fermentation.steps[0].stepTemp").alias("fermentation_temp_c"),
         F.col("synced_at").alias("last_synced_at"),
         p.alias("raw_data"),
-    ).filter(F.col("recipe_id").isNotNull() & F.col("name").isNotNull()))
+    ).select("*", _without_id_or_name("recipe_id"))
+
+
+def flatten_recipes(feed: DataFrame) -> DataFrame:
+    """Every recipe sync row flattened to the stored recipe columns (rows without a name dropped)."""
+    return parse_recipes(feed).filter("reject_reason is null").drop("reject_reason")
 
 
 def sync_recipes(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -101,14 +116,23 @@ YEAST_FIELDS = [
 ]
 
 
-def flatten_yeasts(feed: DataFrame) -> DataFrame:
+def parse_yeasts(feed: DataFrame, *kept: str) -> DataFrame:
+    """Flatten yeast payloads; every row, valid or not, with a ``reject_reason`` column.
+
+    Columns of ``feed`` named in ``kept`` stay.
+    """
     p = F.col("payload")
     cols: list[Column] = []
     for field, name, kind in YEAST_FIELDS:
         path = f"$.{field}"
         cols.append((json_decimal(p, path) if kind == "number" else json_text(p, path)).alias(name))
-    return (feed.select(*cols, F.col("synced_at").alias("last_synced_at"), p.alias("raw_data"))
-            .filter(F.col("yeast_id").isNotNull() & F.col("name").isNotNull()))
+    return (feed.select(*kept, *cols, F.col("synced_at").alias("last_synced_at"), p.alias("raw_data"))
+            .select("*", _without_id_or_name("yeast_id")))
+
+
+def flatten_yeasts(feed: DataFrame) -> DataFrame:
+    """Every yeast sync row flattened to the stored yeast columns (rows without a name dropped)."""
+    return parse_yeasts(feed).filter("reject_reason is null").drop("reject_reason")
 
 
 def sync_yeasts(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
