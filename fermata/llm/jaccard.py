@@ -12,19 +12,24 @@ hash of (partition, its features) is a signature that they share.
 * A set with ``k`` possible differences needs only ``k + 1`` of its signatures if all sets order
   them alike. Signatures of rare features come first, so passages that many documents share make no
   candidates unless they make up most of a document.
-* Sets that share a signature meet in the group of the smallest of them, where all pairs are verified
-  by counting common features in blocks of bounded size; of the links, a spanning forest goes on.
+* Small sets sign with single features instead: the rarest ones, as many as a similar set can't all lack.
+* Sets that share a signature meet in the group of the smallest of them, in blocks of bounded size. First
+  come parity bitmaps, in which each feature flips one bit: two of them differ in no more bits than the
+  sets differ in features, so what they rule out is no link. Only sets with a possible partner follow,
+  and all their pairs are verified by counting common features; of the links, a spanning forest goes on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fermata.llm.links import components, linked
 from fermata.llm.storage import stored
@@ -32,6 +37,7 @@ from fermata.llm.words import chunks, mix, shingles, words
 
 BAND = 4
 FEATURES_PER_PARTITION = 1.5
+SMALL_BANDS = 2  # bands of sets that sign with single features
 COUNT_BITS = 22
 FILTER_BITS = 24
 BLOCK = 256
@@ -52,8 +58,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def parity(values: np.ndarray) -> bytes:
+    """A bitmap with about one bit for each feature of a set, where each feature flips one bit."""
+    bits = max(64, 1 << int(len(values)).bit_length())
+    slots = (values >> SHORT) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(slots.astype(np.int64), minlength=bits) & 1 == 1).tobytes()
+
+
 def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_key (equal for equal sets, null if empty) and the set."""
+    """Per document: doc_id, n_shingles, set_key (equal for equal sets, null if empty), the set and its parity."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -61,14 +74,15 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
             for start, end in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist()):
                 values = np.unique(shingles(found.hashes[start:end], width))
                 key = int(mix(np.array([mix(values).sum() + np.uint64(len(values))])).view(np.int64)[0])
-                rows.append((len(values), key if len(values) else None, pack(values)))
-            sizes, keys, packed = zip(*rows)
+                rows.append((len(values), key if len(values) else None, pack(values), parity(values)))
+            sizes, keys, packed, bits = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(packed, pa.binary())], ["doc_id", "n_shingles", "set_key", "features"])
+                 pa.array(packed, pa.binary()), pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "features", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sets, "doc_id long, n_shingles long, set_key long, features binary")
+        sets, "doc_id long, n_shingles long, set_key long, features binary, parity binary")
 
 
 def frequent_features(sets: DataFrame, bits: int = COUNT_BITS) -> np.ndarray:
@@ -104,6 +118,10 @@ def signatures(values: np.ndarray, frequency: np.ndarray, percent: int) -> np.nd
     levels = frequency[(values & np.uint64(len(frequency) - 1)).astype(np.int64)]
     spread, out = mix(values), []
     for band in {int(np.log2(size + 0.5) / np.log2(BAND)), int(np.log2(largest + 0.5) / np.log2(BAND))}:
+        if band < SMALL_BANDS:
+            rarest = np.lexsort((spread, levels))[:size + 1 + -size * percent // 100]
+            out.append(mix(spread[rarest]))
+            continue
         partitions = max(2, int(BAND ** (band + 1) / FEATURES_PER_PARTITION))
         part = spread % np.uint64(partitions)
         order = np.argsort(part, kind="stable")
@@ -159,33 +177,72 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def verified(members: DataFrame, percent: int) -> DataFrame:
-    """Links among the sets of each group, as (a, b); the rows of a group stand together, sorted."""
-
-    def links(rows: list[tuple[int, bytes]]) -> Iterator[tuple[int, int]]:
-        for a, b in linked(similar([unpack(packed) for _, packed in rows], percent)):
-            yield rows[a][0], rows[b][0]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def possible(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, as far as their sizes and parity bitmaps tell."""
+    lengths, out = np.array([len(b) for b in bitmaps]), np.zeros(len(bitmaps), bool)
+    for length in np.unique(lengths):
+        # Similar sets have bitmaps of the same or twice the length; the longer one folds onto the shorter.
+        own = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        rows = np.zeros((len(own), length), np.uint8)
+        for row, i in zip(rows, own):
+            np.bitwise_xor.reduce(np.frombuffer(bitmaps[i], np.uint8).reshape(-1, length), axis=0, out=row)
+        common = np.zeros((len(own), len(own)), np.float32)
+        for start in range(0, length, 1024):
+            bits = np.unpackbits(rows[:, start:start + 1024], axis=1).astype(np.float32)
+            common += bits @ bits.T
+        total, n = common.diagonal(), sizes[own]
+        apart, both = total[:, None] + total - 2 * common, n[:, None] + n
+        near = (apart * (100 + percent) <= both * (100 - percent)) & (np.minimum(n[:, None], n) * 100 >= np.maximum(n[:, None], n) * percent)
+        shorter = lengths[own] == length
+        near &= shorter[:, None] | shorter
+        np.fill_diagonal(near, False)
+        out[own] |= near.any(axis=1)
+    return out
+
+
+def by_group(members: DataFrame, columns: list[str], schema: str, judge: Callable[[tuple, list], Iterator[tuple]]) -> DataFrame:
+    """What ``judge`` finds among the ``columns`` of each group's rows; groups of one row are left out."""
+    kinds = [f.dataType for f in StructType.fromDDL(schema)]
+    names = StructType.fromDDL(schema).names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows, found = None, [], []
 
         def out() -> pa.RecordBatch:
-            done = pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            done = pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], to_arrow_type(kind)) for i, kind in enumerate(kinds)], names)
             found.clear()
             return done
 
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("pivot", "low", "high", "set_key", "features")]
-            for pivot, low, high, key, packed in zip(*columns):
+            for pivot, low, high, *row in zip(*[batch.column(c).to_pylist() for c in ("pivot", "low", "high", *columns)]):
                 if (pivot, low, high) != group:
-                    found.extend(links(rows) if len(rows) > 1 else ())
+                    found.extend(judge(group, rows) if len(rows) > 1 else ())
                     group, rows = (pivot, low, high), []
-                rows.append((key, packed))
+                rows.append(row)
             yield out()
-        found.extend(links(rows) if len(rows) > 1 else ())
+        found.extend(judge(group, rows) if len(rows) > 1 else ())
         yield out()
 
-    return members.mapInArrow(verify, "a long, b long")
+    return members.repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high").mapInArrow(run, schema)
+
+
+def promising(members: DataFrame, percent: int) -> DataFrame:
+    """The members (pivot, low, high, set_key) that may have a partner in their group."""
+    def judge(group: tuple, rows: list) -> Iterator[tuple]:
+        keys, sizes, bitmaps = zip(*rows)
+        for i in np.flatnonzero(possible(bitmaps, np.array(sizes), percent)):
+            yield *group, keys[i]
+
+    return by_group(members, ["set_key", "n", "parity"], "pivot long, low int, high int, set_key long", judge)
+
+
+def verified(members: DataFrame, percent: int) -> DataFrame:
+    """Links among the sets of each group, as (a, b)."""
+    def judge(group: tuple, rows: list) -> Iterator[tuple]:
+        for a, b in linked(similar([unpack(packed) for _, packed in rows], percent)):
+            yield rows[a][0], rows[b][0]
+
+    return by_group(members, ["set_key", "features"], "a long, b long", judge)
 
 
 def slot_filter(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
@@ -215,6 +272,9 @@ def link_components(sets: DataFrame, percent: int) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = members.join(blocks, "pivot").select("pivot", "set_key", block.alias("own"), other.alias("other")).select(
         "pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_key")
+    bitmaps = sets.select("set_key", F.col("n_shingles").alias("n"), "parity").join(
+        members.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"])
+    members = stored(promising(members.join(bitmaps, "set_key"), percent), "promising")
     held = sets.sparkSession.sparkContext.broadcast(slot_filter(members.select("set_key")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +284,7 @@ def link_components(sets: DataFrame, percent: int) -> DataFrame:
 
     wanted = sets.filter("set_key is not null").select("set_key", "features").mapInArrow(
         candidates, "set_key long, features binary").dropDuplicates(["set_key"])
-    groups = members.join(wanted, "set_key").repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high")
-    return components(verified(groups, percent))
+    return components(verified(members.join(wanted, "set_key"), percent))
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
