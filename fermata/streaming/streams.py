@@ -1,157 +1,185 @@
-"""Streaming jobs over landed telemetry, the phase log and channel messages."""
+"""Structured Streaming jobs over landed telemetry, phase logs, verdicts and channel messages.
+
+Each job keeps its tables in a :class:`~fermata.sources.ledger.Ledger`. A micro-batch adds what it brings
+and recomputes only the dates, devices, batches or pills that it touches, all in one commit labelled with
+its number. So one, two or many micro-batches end in the same tables, rows may arrive late or again, and
+a micro-batch that is tried again after a crash finds its commit and does nothing.
+"""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fermata.functions.expr import hours_between, utc_day
 from fermata.operators import batches as bt
 from fermata.operators import commands as cm
-from fermata.operators.timejoin import asof
+from fermata.operators import verdicts as vd
+from fermata.session import checkpoint_dir
 from fermata.sources import readings
+from fermata.sources.ledger import Ledger
 from fermata.sources.tables import SCHEMAS
-from fermata.sources.versions import read_latest as latest_version
-from fermata.sources.versions import write_version
 
+FEEDS = {"pill": ("pill_telemetry", readings.PILL_MEASURES, readings.clean_pill_readings),
+         "controller": ("controller_telemetry", readings.CONTROLLER_MEASURES, readings.clean_controller_readings)}
 
-# ---- stores ------------------------------------------------------------------------------------
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The current content of an append-only store, or None before its first write."""
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+def _run(stream: DataFrame, store: str, checkpoint: str, step: Callable[[Ledger, DataFrame, int], None]) -> None:
+    """Run ``step`` once for each new micro-batch of what has landed, then stop."""
+    ledger = Ledger(stream.sparkSession, store)
+    checkpoint_dir(stream.sparkSession)
 
+    def handle(batch: DataFrame, number: int) -> None:
+        if not ledger.has(number):
+            step(ledger, batch, number)
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
-    """Append rows whose key is not stored yet (idempotent under replays)."""
-    spark = df.sparkSession
-    stored = read_store(spark, path)
-    fresh = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
 
 
-def _run(stream: DataFrame, handler, checkpoint: str):
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+def _source(spark: SparkSession, table: str, landing: str, files: int | None, schema: str | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema or SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", files) if files else reader).parquet(landing)
 
 
 # ---- reading ingest ------------------------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, landing: str, store: str, checkpoint: str, sensor: str = "pill",
-                  devices: DataFrame | None = None):
-    """Ingest landed telemetry files into the stored reading table, once per key.
+                  files_per_batch: int | None = None) -> None:
+    """Ingest landed telemetry files; :func:`stored_readings` gives the table.
 
-    Within a micro-batch the first delivery wins (earliest ``fetched_at``); across micro-batches
-    the stored row wins, which for a feed landing in fetch order is again the first delivery.
-    Late rows are always stored: there is no watermark and no late-data cut-off.
+    The store keeps first deliveries with their values as landed. A later row is added only if it changes
+    the merged reading: its key is new, it was delivered earlier than what is stored, or it was delivered
+    at the same time and has a value that is missing or greater. Only the reading dates that arrived are
+    looked up. There is no watermark: late rows are always stored.
     """
-    table = "pill_telemetry" if sensor == "pill" else "controller_telemetry"
-    stream = spark.readStream.schema(SCHEMAS[table]).parquet(landing)
+    table, measures, _ = FEEDS[sensor]
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if sensor == "pill":
-            clean = readings.clean_pill_readings(batch)
-            if devices is not None:
-                clean = readings.tag_paired_controller(clean, devices)
-        else:
-            clean = readings.clean_controller_readings(batch)
-        append_new(clean.withColumn("reading_date", utc_day("time_utc")), store, ["device_id", "time_utc"],
-                   partition_by="reading_date")
+    def step(ledger: Ledger, batch: DataFrame, number: int) -> None:
+        rows = readings.first_delivery(batch, measures).withColumn("reading_date", utc_day("time_utc")).checkpoint()
+        stored = ledger.read("deliveries")
+        if stored is not None:
+            dates = [r[0] for r in rows.select("reading_date").distinct().collect()]
+            old, new = stored.filter(F.col("reading_date").isin(dates)).alias("old"), rows.alias("new")
+            nothing_more = reduce(lambda a, b: a & b, [F.col(f"new.{m}").isNull() | F.coalesce(F.col(f"old.{m}") >= F.col(f"new.{m}"), F.lit(False))
+                                                       for m in measures])
+            settled = (F.col("old.fetched_at") < F.col("new.fetched_at")) | ((F.col("old.fetched_at") == F.col("new.fetched_at")) & nothing_more)
+            same = (F.col("old.device_id") == F.col("new.device_id")) & (F.col("old.time_utc") == F.col("new.time_utc"))
+            rows = new.join(old, same & settled, "left_anti")
+        ledger.commit({"deliveries": rows}, partition_by={"deliveries": "reading_date"}, label=number)
 
-    return _run(stream, handle, checkpoint)
+    _run(_source(spark, table, landing, files_per_batch), store, checkpoint, step)
 
 
-def stored_readings(spark: SparkSession, store: str) -> DataFrame:
-    df = read_store(spark, store)
-    return df.drop("reading_date") if df is not None else None
+def stored_readings(spark: SparkSession, store: str, sensor: str = "pill", devices: DataFrame | None = None) -> DataFrame:
+    """The stored readings: one row per device and time, with the pill's controller if ``devices`` are given."""
+    clean = FEEDS[sensor][2](Ledger(spark, store).read("deliveries"))
+    return clean if devices is None else readings.tag_paired_controller(clean, devices)
 
 
 # ---- silence alerts ------------------------------------------------------------------------------
 
-def silence_alerts(distinct_readings: DataFrame, batches: DataFrame, clock, hours: float = 6.0) -> DataFrame:
-    """Silences longer than ``hours`` of the devices of active batches.
+def _merged(spells: DataFrame, hours: float, *keys: str) -> DataFrame:
+    """Spells (from_at, to_at) that overlap, or follow each other without a longer pause, as one."""
+    order = Window.partitionBy(*keys).orderBy("from_at", "to_at")
+    reached = F.max("to_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(hours_between("from_at", reached) > hours, F.lit(True)).cast("int")
+    return (spells.withColumn("_new", new).withColumn("_spell", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_spell").agg(F.min("from_at").alias("from_at"), F.max("to_at").alias("to_at")).drop("_spell"))
 
-    ``distinct_readings``: ``device_id, time_utc`` (lower-cased ids, one row per reading).
-    Each reading at or after its batch's start opens an alert when the next reading of the device
-    is more than ``hours`` later, or when there is none and ``clock`` is.
-    """
-    active = batches.filter(F.col("status") == "active")
-    roles = (active.select(F.lower("pill_device_id").alias("d"), F.lit("pill").alias("sensor"), "start_date")
-             .unionByName(active.select(F.lower("temp_controller_device_id").alias("d"),
-                                        F.lit("controller").alias("sensor"), "start_date"))
-             .filter(F.col("d").isNotNull())
-             .groupBy("d").agg(F.min(F.struct("start_date", "sensor")).alias("_r")))
-    r = distinct_readings.join(roles, F.col("device_id") == F.col("d")).filter(
-        F.col("time_utc") >= F.col("_r.start_date"))
-    ev = distinct_readings.select(F.col("device_id").alias("_ed"), F.col("time_utc").alias("_et"))
-    nxt = asof(r, "device_id", "time_utc", ev, "_ed", "_et", {"_next": (None, [])}, direction="forward",
-               strict=True)
-    end = F.coalesce(F.col("_next.t"), clock)
-    silent = hours_between(end, "time_utc")
-    return (nxt.filter(silent > hours)
-            .select("device_id", F.col("_r.sensor").alias("sensor"), F.col("time_utc").alias("from_at"),
-                    F.col("_next.t").alias("to_at"), silent.alias("silent_hours")))
-
-
-def silence_stream(spark: SparkSession, pill_landing: str, controller_landing: str, batches: DataFrame,
-                   work: str, hours: float = 6.0):
-    """Silence alerts kept up to date from both telemetry streams.
-
-    Each micro-batch adds its distinct readings to a reading store and raises the stream clock
-    (latest reading time seen); alerts are then recomputed from the store and written as a new
-    version, so a late reading that fills a gap removes that alert from the current version.
+
+def silence_stream(spark: SparkSession, pill_landing: str, controller_landing: str, store: str, checkpoint: str,
+                   hours: float = 6.0, files_per_batch: int | None = None) -> None:
+    """Keep each device's spells of reporting from both telemetry streams; :func:`silences` gives the alerts.
+
+    A spell has no pause of more than ``hours``. New readings form spells by device and day first, then these
+    extend, join or stand beside the stored ones. So the state is a row for each silence, not each reading.
     """
     cols = ["device_id", "time_utc"]
-    pill = spark.readStream.schema(SCHEMAS["pill_telemetry"]).parquet(pill_landing).select(*cols)
-    ctl = spark.readStream.schema(SCHEMAS["controller_telemetry"]).parquet(controller_landing).select(*cols)
-    stream = pill.unionByName(ctl)
-    store, versions = os.path.join(work, "readings"), os.path.join(work, "alerts")
+    stream = _source(spark, "pill_telemetry", pill_landing, files_per_batch).select(*cols).unionByName(
+        _source(spark, "controller_telemetry", controller_landing, files_per_batch).select(*cols))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        distinct = batch.select(F.lower("device_id").alias("device_id"), "time_utc").distinct()
-        append_new(distinct, store, cols)
-        stored = read_store(spark, store)
-        clock = stored.select(F.max("time_utc")).scalar()
-        write_version(silence_alerts(stored, batches, clock, hours), versions, epoch)
+    def step(ledger: Ledger, batch: DataFrame, number: int) -> None:
+        times = batch.select(F.lower("device_id").alias("device_id"), F.col("time_utc").alias("from_at"), F.col("time_utc").alias("to_at"),
+                             utc_day("time_utc").alias("_day"))
+        new = _merged(times, hours, "device_id", "_day").drop("_day")
+        stored = ledger.read("spells")
+        ledger.commit({}, {"spells": _merged(new if stored is None else new.unionByName(stored), hours, "device_id")}, label=number)
 
-    return _run(stream, handle, os.path.join(work, "checkpoint"))
+    _run(stream, store, checkpoint, step)
+
+
+def silences(spark: SparkSession, store: str, batches: DataFrame, hours: float = 6.0) -> DataFrame:
+    """Silences of more than ``hours`` of the devices of active batches, as far as all readings so far tell.
+
+    One alert for each spell that ended after the batch's start, up to the next one; for the last spell, with
+    ``to_at`` null, if the latest reading of any device is that much later.
+    """
+    active = batches.filter(F.col("status") == "active")
+    roles = (active.select(F.lower("pill_device_id").alias("device_id"), F.lit("pill").alias("sensor"), "start_date")
+             .unionByName(active.select(F.lower("temp_controller_device_id").alias("device_id"), F.lit("controller").alias("sensor"), "start_date"))
+             .filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.min(F.struct("start_date", "sensor")).alias("_r")))
+    spells = Ledger(spark, store).read("spells")
+    clock = spells.select(F.max("to_at")).scalar()
+    following = F.lead("from_at").over(Window.partitionBy("device_id").orderBy("from_at"))
+    ends = spells.select("device_id", F.col("to_at").alias("from_at"), following.alias("to_at")).join(roles, "device_id")
+    silent = hours_between(F.coalesce("to_at", clock), "from_at")
+    return ends.filter((F.col("from_at") >= F.col("_r.start_date")) & (silent > hours)).select(
+        "device_id", F.col("_r.sensor").alias("sensor"), "from_at", "to_at", silent.alias("silent_hours"))
 
 
-# ---- phase-change alerts --------------------------------------------------------------------------
+# ---- phase and preparation alerts -----------------------------------------------------------------
 
-def alert_stream(spark: SparkSession, landing: str, batches: DataFrame, work: str):
-    """Phase-change alerts from the phase-log stream, each emitted once.
+def _alerts(stream: DataFrame, store: str, checkpoint: str, row_id: list[str], alerts_of: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep each batch's rows and the alerts that ``alerts_of`` finds in them.
 
-    Rows are stored by ``log_id``; the changes are recomputed from the stored log (so a late row
-    yields the alerts of the final order) and only changes not emitted before are appended to
-    the emitted-alert log. The current set and the updated batch state are written as versions.
+    Only batches that a micro-batch brings new rows for are looked at again. Their alerts replace the earlier
+    ones in ``state`` (a late row can change the order), and those never sent before are added to ``sent``.
     """
-    stream = spark.readStream.schema(SCHEMAS["phase_log"]).parquet(landing)
-    store = os.path.join(work, "phase_log")
-    emitted = os.path.join(work, "emitted")
-    key = ["batch_id", "changed_at", "from_phase", "to_phase"]
+    def step(ledger: Ledger, batch: DataFrame, number: int) -> None:
+        rows, seen = batch.dropDuplicates(row_id), ledger.read("rows")
+        if seen is not None:
+            rows = rows.join(seen.select(*row_id), row_id, "left_anti").select(*batch.columns)
+        rows = rows.checkpoint()
+        touched = rows.select("batch_id").filter("batch_id is not null").distinct()
+        history = rows if seen is None else rows.unionByName(seen.join(touched, "batch_id", "left_semi").select(*rows.columns))
+        alerts = alerts_of(history).checkpoint()
+        columns = [c for c in alerts.columns if c != "batch_id"]
+        state = touched.join(alerts.groupBy("batch_id").agg(F.collect_list(F.struct(*columns)).alias("alerts")), "batch_id", "left").select(
+            "batch_id", F.lit(number).cast("long").alias("as_of"), "alerts")
+        sent, new = ledger.read("sent"), alerts.distinct()
+        if sent is not None:
+            new = new.join(sent, alerts.columns, "left_anti")
+        ledger.commit({"rows": rows, "state": state, "sent": new}, label=number)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_new(batch, store, ["log_id"])
-        log = read_store(spark, store, SCHEMAS["phase_log"])
-        changes = bt.phase_changes(log, batches)
-        append_new(changes, emitted, key)
-        write_version(changes, os.path.join(work, "current"), epoch)
-        write_version(bt.apply_phase_changes(batches, changes, log), os.path.join(work, "batches"), epoch)
+    _run(stream, store, checkpoint, step)
 
-    return _run(stream, handle, os.path.join(work, "checkpoint"))
+
+def current_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """The alerts that hold after all rows so far: those of each batch's latest state."""
+    state = Ledger(spark, store).read("state").groupBy("batch_id").agg(F.max_by("alerts", "as_of").alias("alerts"))
+    return state.select("batch_id", F.inline("alerts"))
+
+
+def alert_stream(spark: SparkSession, landing: str, batches: DataFrame, store: str, checkpoint: str,
+                 files_per_batch: int | None = None) -> None:
+    """Phase-change alerts from the phase-log stream, each sent once."""
+    _alerts(_source(spark, "phase_log", landing, files_per_batch), store, checkpoint, ["log_id"],
+            lambda log: bt.phase_changes(log, batches))
+
+
+def batches_after_alerts(spark: SparkSession, store: str, batches: DataFrame) -> DataFrame:
+    """The registry with the phase and alert time that the phase log so far gives each batch."""
+    return bt.apply_phase_changes(batches, current_alerts(spark, store), Ledger(spark, store).read("rows"))
+
+
+def prep_alert_stream(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Preparation alerts from a stream of guarded verdicts (batch_id, cutoff, phase, next_phase), each sent once."""
+    schema = "batch_id bigint, cutoff timestamp, phase string, next_phase string"
+    _alerts(_source(spark, "", landing, files_per_batch, schema), store, checkpoint, ["batch_id", "cutoff"], vd.prep_alerts)
 
 
 # ---- chat commands ------------------------------------------------------------------------------
@@ -191,19 +219,44 @@ def chat_outcomes(parsed: DataFrame, batches: DataFrame, devices: DataFrame) ->
                     F.when(outcome == "created", F.col("start_at")).alias("start_at"))
 
 
-def chat_command_stream(spark: SparkSession, landing: str, batches: DataFrame, devices: DataFrame, work: str):
-    """Apply channel commands exactly once, in message order, keeping progress in the checkpoint.
+def registry_after(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    """The batch registry after the commands: created batches are added, stopped ones are done.
 
-    Parsed commands are stored by ``message_id`` (non-commands only advance the checkpoint);
-    outcomes are recomputed from the stored commands and written as a new version.
+    ``batches`` is the registry before the first command; applying the same outcomes again gives the same rows.
     """
-    stream = spark.readStream.schema(SCHEMAS["chat_messages"]).parquet(landing)
-    store = os.path.join(work, "commands")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_new(cm.parse_chat_commands(batch), store, ["message_id"])
-        commands = read_store(spark, store)
-        if commands is not None:
-            write_version(chat_outcomes(commands, batches, devices), os.path.join(work, "outcomes"), epoch)
-
-    return _run(stream, handle, os.path.join(work, "checkpoint"))
+    stops = outcomes.filter("outcome = 'stopped'").groupBy("pill_id").agg(F.max("message_id").alias("_stop"))
+    before = batches.join(stops, F.lower("pill_device_id") == F.col("pill_id"), "left").withColumn(
+        "status", F.when((F.col("status") == "active") & F.col("_stop").isNotNull(), "done").otherwise(F.col("status")))
+    created = outcomes.filter("outcome = 'created'").join(stops, "pill_id", "left").select(
+        "batch_id", F.col("pill_id").alias("pill_device_id"), F.col("controller_id").alias("temp_controller_device_id"),
+        F.col("start_at").alias("start_date"), F.col("beer").alias("beer_name"), F.lit("lag").alias("current_phase"),
+        F.when(F.col("_stop") > F.col("message_id"), "done").otherwise("active").alias("status"))
+    return before.select(*batches.columns).unionByName(created, allowMissingColumns=True).select(*batches.columns)
+
+
+def chat_command_stream(spark: SparkSession, landing: str, batches: DataFrame, devices: DataFrame, store: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> None:
+    """Apply channel commands exactly once, in message order, and keep ``outcomes`` and ``batches`` in the ledger.
+
+    ``batches`` is the registry before the first message. Messages that are no commands only advance the
+    checkpoint. Commands seen before are left out, and only pills that new ones name are worked out again,
+    so a late message takes its place in the order.
+    """
+    def step(ledger: Ledger, batch: DataFrame, number: int) -> None:
+        commands, seen = cm.parse_chat_commands(batch).dropDuplicates(["message_id"]), ledger.read("commands")
+        if seen is not None:
+            commands = commands.join(seen.select("message_id"), "message_id", "left_anti").select(*commands.columns)
+        commands = commands.checkpoint()
+        if not commands.limit(1).count():
+            return
+        touched = commands.select(F.trim("pill").alias("_pill")).distinct()
+        pill = F.coalesce(F.trim("pill"), F.lit("")) == F.coalesce("_pill", F.lit(""))
+        history, kept = commands, None
+        if seen is not None:
+            history = commands.unionByName(seen.join(touched, pill, "left_semi").select(*commands.columns))
+            kept = ledger.read("outcomes").join(history.select("message_id"), "message_id", "left_anti")
+        outcomes = chat_outcomes(history, batches, devices).join(history.select("message_id", "beer"), "message_id")
+        outcomes = (outcomes if kept is None else outcomes.unionByName(kept)).checkpoint()
+        ledger.commit({"commands": commands}, {"outcomes": outcomes, "batches": registry_after(outcomes, batches)}, label=number)
+
+    _run(_source(spark, "chat_messages", landing, files_per_batch), store, checkpoint, step)
