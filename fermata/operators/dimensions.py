@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fermata.operators.ranks import numbered
 from fermata.sources.payloads import flatten_recipes
 
 
@@ -86,14 +87,9 @@ def recipe_version_changes(feed: DataFrame) -> DataFrame:
 
 
 def list_recipes(recipes: DataFrame) -> DataFrame:
-    """The recipe catalogue numbered by name, then id (plain character order).
-
-    The catalogue is a bounded dimension (it does not grow with telemetry), so a single ordered
-    window over it is cheap.
-    """
-    w = Window.orderBy("name", "recipe_id")
-    return recipes.select(F.row_number().over(w).cast("int").alias("position"), "recipe_id", "name",
-                          "style_name", "last_synced_at")
+    """The recipe catalogue numbered from 1 by name, then id (plain character order)."""
+    return numbered(recipes.select("recipe_id", "name", "style_name", "last_synced_at"), [], ["name", "recipe_id"], "_at").select(
+        (F.col("_at") + 1).cast("int").alias("position"), "recipe_id", "name", "style_name", "last_synced_at")
 
 
 def search_recipes(commands: DataFrame, recipes: DataFrame, k: int = 25) -> DataFrame:

@@ -6,11 +6,15 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame over the whole co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fermata.operators import commands as cm
 from fermata.operators import dimensions as dim
 from fermata.plans.inputs import Inputs
-from fermata.sources.versions import read_latest, write_version
+from fermata.session import checkpoint_dir
+from fermata.sources.ledger import Ledger, new_store
+
+OUTCOMES = ("start_outcomes", "stop_outcomes", "setpoint_outcomes")
 
 
 def _resolved(inp: Inputs) -> DataFrame:
@@ -24,36 +28,58 @@ def parse_chat_commands(spark: SparkSession, root: str) -> DataFrame:
     return cm.parse_chat_commands(Inputs(spark, root).t.chat_messages)
 
 
-def start_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Start commands applied in order: created, already_active or unknown_pill."""
-    inp = Inputs(spark, root)
-    return cm.start_batches(_resolved(inp), inp.t.batches)
-
-
-def stop_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Stop commands applied in order: stopped, not_found or unknown_pill."""
-    inp = Inputs(spark, root)
-    return cm.stop_batches(_resolved(inp), inp.t.batches)
-
-
-def apply_batch_commands(spark: SparkSession, root: str) -> DataFrame:
-    """The batch registry after applying the whole command log."""
-    inp = Inputs(spark, root)
-    return cm.apply_batch_commands(_resolved(inp), inp.t.batches).drop("last_command_id")
+def apply_commands(inp: Inputs, ledger: Ledger, tables: tuple[str, ...] = OUTCOMES) -> bool:
+    """Apply the commands that the ledger lacks, in order, and store what they change in one commit.
 
-
-def store_batch_registry(spark: SparkSession, root: str, registry: str) -> str:
-    """Apply the commands that the versioned table ``registry`` lacks and write its next version.
-
-    The first version starts from the exported batches. Returns the path of the new version.
+    ``batches`` becomes a new version: created batches are active and in phase lag, stopped ones done. It
+    starts from the exported registry and remembers the last command. Accepted setpoints are appended to
+    ``control_log``, and the ``tables`` of outcomes get a row per command. Without new commands nothing is
+    written and the result is False.
     """
-    inp = Inputs(spark, root)
-    stored = read_latest(spark, registry)
-    batches = inp.t.batches if stored is None else stored
-    return write_version(cm.apply_batch_commands(_resolved(inp), batches), registry)
-
-
-def setpoint_log(spark: SparkSession, root: str) -> DataFrame:
-    """Set-temperature commands as setpoint-change log rows, or rejections."""
-    inp = Inputs(spark, root)
-    return cm.setpoint_log(_resolved(inp), inp.t.batches, inp.controller)
+    batches = ledger.read("batches")
+    commands = _resolved(inp)
+    if batches is None:
+        batches = inp.t.batches
+    else:
+        commands = commands.filter(F.col("command_id") > batches.agg(F.max("last_command_id")).first()[0])
+    commands = commands.checkpoint()
+    if ledger.commits() and not commands.limit(1).count():
+        return False
+    appended = {}
+    if "start_outcomes" in tables:
+        appended["start_outcomes"] = cm.start_batches(commands, batches)
+    if "stop_outcomes" in tables:
+        appended["stop_outcomes"] = cm.stop_batches(commands, batches)
+    if "setpoint_outcomes" in tables:
+        appended["setpoint_outcomes"] = cm.setpoint_log(commands, batches, inp.controller).checkpoint()
+        appended["control_log"] = appended["setpoint_outcomes"].filter("outcome = 'logged'").select(
+            F.col("command_id").alias("log_id"), "device_id", "action", "old_value", "new_value", "changed_by", "remark", "changed_at")
+    ledger.commit(appended, {"batches": cm.apply_batch_commands(commands, batches)})
+    return True
+
+
+def _applied(spark: SparkSession, root: str, store: str | None, result: str, *tables: str) -> DataFrame:
+    checkpoint_dir(spark)
+    ledger = Ledger(spark, store or new_store(spark, "commands"))
+    apply_commands(Inputs(spark, root), ledger, tables)
+    return ledger.read(result)
+
+
+def start_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Start commands applied in order: created, already_active or unknown_pill; created batches are stored."""
+    return _applied(spark, root, store, "start_outcomes", "start_outcomes")
+
+
+def stop_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stop commands applied in order: stopped, not_found or unknown_pill; stopped batches are stored as done."""
+    return _applied(spark, root, store, "stop_outcomes", "stop_outcomes")
+
+
+def apply_batch_commands(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored batch registry after the whole command log, with the last command applied to it."""
+    return _applied(spark, root, store, "batches")
+
+
+def setpoint_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Set-temperature commands as setpoint-change log rows, which are stored, or rejections."""
+    return _applied(spark, root, store, "setpoint_outcomes", "setpoint_outcomes")

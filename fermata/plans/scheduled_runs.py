@@ -17,7 +17,6 @@ Tables of the ledger:
 from __future__ import annotations
 
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,8 @@ from fermata.operators import verdicts as vd
 from fermata.operators.schedule import run_covering, runs_between, silent_at_runs
 from fermata.plans import verdict_jobs as vj
 from fermata.plans.inputs import Inputs
-from fermata.session import checkpoint_dir
 from fermata.sources import readings
-from fermata.sources.ledger import Ledger
+from fermata.sources.ledger import Ledger, new_store
 
 DATED = {"pill_readings": "reading_date", "controller_readings": "reading_date"}
 
@@ -127,8 +125,3 @@ def replay_scheduled_runs(spark: SparkSession, root: str, store: str | None = No
     ledger = Ledger(spark, store or new_store(spark, "scheduled-runs"))
     run_due(Inputs(spark, root, materialize=True), ledger)
     return ledger.read("runs")
-
-
-def new_store(spark: SparkSession, name: str) -> str:
-    """A folder below the session's checkpoint folder that nothing has used yet."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fermata.operators import features as ft
 from fermata.operators import verdicts as vd
 from fermata.plans.inputs import Inputs
+from fermata.sources.ledger import Ledger, new_store
 
 
 def points_grid(inp: Inputs, keys: DataFrame) -> DataFrame:
@@ -44,9 +45,16 @@ def apply_guards(spark: SparkSession, root: str) -> DataFrame:
     return _guarded(Inputs(spark, root, materialize=True))
 
 
-def prep_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """One preparation alert per new proposed next phase within a phase run."""
-    return vd.prep_alerts(_guarded(Inputs(spark, root, materialize=True)))
+def prep_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One preparation alert per new proposed next phase within a phase run.
+
+    The alerts and the batches that they leave with a new alert state are stored together in a ledger.
+    """
+    inp = Inputs(spark, root, materialize=True)
+    alerts = inp.keep(vd.prep_alerts(_guarded(inp)))
+    ledger = Ledger(spark, store or new_store(spark, "prep-alerts"))
+    ledger.commit({}, {"prep_alerts": alerts, "batches": vd.apply_prep_alerts(inp.t.batches, alerts)})
+    return ledger.read("prep_alerts")
 
 
 def new_phase_log_rows(inp: Inputs) -> DataFrame:
@@ -60,9 +68,19 @@ def new_phase_log_rows(inp: Inputs) -> DataFrame:
     return vd.phase_log_rows(verdicts, values, inp.t.phase_log)
 
 
-def append_phase_log(spark: SparkSession, root: str) -> DataFrame:
-    """Phase-log rows for analysed batches and times not logged yet."""
-    return new_phase_log_rows(Inputs(spark, root, materialize=True))
+def append_phase_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored phase-log rows for analysed batches and times that the landed log lacks.
+
+    Rows are appended once by batch and time: a second call on the same ledger adds nothing.
+    """
+    inp = Inputs(spark, root, materialize=True)
+    ledger, rows = Ledger(spark, store or new_store(spark, "phase-log")), new_phase_log_rows(inp)
+    stored = ledger.read("phase_log")
+    if stored is not None:
+        rows = inp.keep(rows.join(stored.select("batch_id", "checked_at"), ["batch_id", "checked_at"], "left_anti").select(*stored.columns))
+    if stored is None or rows.limit(1).count():
+        ledger.commit({"phase_log": rows})
+    return ledger.read("phase_log")
 
 
 def error_rows(spark: SparkSession, root: str) -> DataFrame:
