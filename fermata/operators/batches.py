@@ -7,14 +7,13 @@ Ranges of one pill never overlap, so each reading belongs to at most one batch.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fermata.functions.expr import (DEC, MICROS_PER_DAY, add_micros, days_between,
                                     hours_between, micros, normalize_phase)
 from fermata.operators.features import KEY, TEN_MINUTES, controller_side, pill_side
+from fermata.operators.thinning import thinned
 from fermata.operators.timejoin import HOUR, asof, band_pairs, in_window, nearest
 
 DAY = 24 * HOUR
@@ -107,70 +106,19 @@ def gap_profile(ranges: DataFrame, pill: DataFrame, controller: DataFrame) -> Da
 
 # ---- downsampling -----------------------------------------------------------------------------
 
-DOWNSAMPLE_SCHEMA = ("batch_id long, time_utc timestamp, sg decimal(18,13), temp decimal(18,13), "
-                     "target decimal(18,13)")
-
-
-def _thin_one_batch(pdf: pd.DataFrame, sg_delta: float, temp_delta: float, heartbeat_us: int,
-                    tail_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("t_us", kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    if n == 0:
-        return pdf.iloc[0:0][["batch_id", "time_utc", "sg", "temp", "target"]]
-    t = pdf["t_us"].to_numpy()
-    sg = pdf["sg"].to_numpy(dtype=object)
-    temp = pdf["temp"].to_numpy(dtype=object)
-    target = pdf["target"].to_numpy(dtype=object)
-    forced = np.zeros(n, dtype=bool)
-    forced[0] = forced[-1] = True
-    forced |= t >= t[-1] - tail_us
-    for i in range(1, n):
-        a, b = target[i], target[i - 1]
-        if (a is None) != (b is None) or (a is not None and a != b):
-            forced[i] = True
-    keep = np.zeros(n, dtype=bool)
-    ref = 0
-    keep[0] = True
-    for i in range(1, n):
-        moved = False
-        if sg[i] is not None and sg[ref] is not None and abs(sg[i] - sg[ref]) >= sg_delta:
-            moved = True
-        elif temp[i] is not None and temp[ref] is not None and abs(temp[i] - temp[ref]) >= temp_delta:
-            moved = True
-        if forced[i] or moved or t[i] - t[ref] >= heartbeat_us:
-            keep[i] = True
-            ref = i
-    return pdf.loc[keep, ["batch_id", "time_utc", "sg", "temp", "target"]]
-
-
 def downsample_series(ranges: DataFrame, pill: DataFrame, controller: DataFrame,
                       sg_delta: str = "0.001", temp_delta: str = "0.2", heartbeat_hours: float = 3.0,
                       tail_hours: float = 6.0) -> DataFrame:
     """Thin each batch's pill series for reporting.
 
-    Keeps the first and last reading, everything in the last six hours, setpoint changes, and
-    otherwise a reading that moved SG by 0.001 or temperature by 0.2 degC from the last kept one,
-    or came three hours after it. The rule depends on the last *kept* point, a sequential fold,
-    so it runs per batch with ``applyInPandas`` (Arrow batches; decimals compared exactly).
-    The grouping is by batch, whose readings are bounded by the batch's own time range.
+    Each reading carries its controller's target at the time; :func:`thinned` says which ones are kept.
     """
-    from decimal import Decimal
-
     rows = batch_readings(ranges, pill)
     c = controller_side(controller)
     tagged = asof(rows, "controller_id", "p_t", c, "c_dev", "c_t", {"_c": (None, ["c_target"])})
-    data = tagged.select("batch_id", F.col("p_t").alias("time_utc"), micros("p_t").alias("t_us"),
-                         F.col("p_sg").alias("sg"), F.col("p_temp").alias("temp"),
-                         F.col("_c.c_target").alias("target"))
-    sgd, tpd = Decimal(sg_delta), Decimal(temp_delta)
-    hb, tail = int(heartbeat_hours * HOUR), int(tail_hours * HOUR)
-
-    def thin(pdf: pd.DataFrame) -> pd.DataFrame:
-        for col in ("sg", "temp", "target"):
-            pdf[col] = pdf[col].astype(object).where(pdf[col].notna(), None)
-        return _thin_one_batch(pdf, sgd, tpd, hb, tail)
-
-    return data.groupBy("batch_id").applyInPandas(thin, DOWNSAMPLE_SCHEMA)
+    series = tagged.select("batch_id", F.col("p_t").alias("time_utc"), F.col("p_sg").alias("sg"), F.col("p_temp").alias("temp"),
+                           F.col("_c.c_target").alias("target"))
+    return thinned(series, sg_delta, temp_delta, heartbeat_hours, tail_hours)
 
 
 # ---- dry hops ---------------------------------------------------------------------------------

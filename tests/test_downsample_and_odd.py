@@ -1,32 +1,51 @@
 """Downsampling rules, and whole jobs over the odd-rows copy of the tables."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 
-from fermata.operators.batches import _thin_one_batch
+from fermata.operators.thinning import thinned
 
 H = 3_600_000_000
 
 
-def _frame(points):
-    t0 = dt.datetime(2026, 1, 1)
-    return pd.DataFrame({
-        "batch_id": [1] * len(points),
-        "time_utc": [t0 + dt.timedelta(microseconds=m) for m, *_ in points],
-        "t_us": [m for m, *_ in points],
-        "sg": [Decimal(s) if s is not None else None for _, s, _, _ in points],
-        "temp": [Decimal(t) if t is not None else None for _, _, t, _ in points],
-        "target": [Decimal(g) if g is not None else None for *_, g in points],
-    })
+SERIES = "batch_id long, time_utc timestamp, sg decimal(18,13), temp decimal(18,13), target decimal(18,13)"
+
+
+def number(x):
+    return None if x is None else Decimal(x)
 
 
 def _kept(points):
-    out = _thin_one_batch(_frame(points), Decimal("0.001"), Decimal("0.2"), 3 * H, 6 * H)
-    return [int(m) for m in out["t_us"]] if "t_us" in out else [
-        int((t - dt.datetime(2026, 1, 1)).total_seconds() * 1_000_000) for t in out["time_utc"]]
+    """Times kept by a plain walk over one series of (micros, sg, temp, target)."""
+    points = [(t, *map(number, rest)) for t, *rest in points]
+    kept = []
+    for i, (t, sg, temp, target) in enumerate(points):
+        def moved(a, b, delta):
+            return a is not None and b is not None and abs(a - b) >= Decimal(delta)
+        if (not kept or t >= points[-1][0] - 6 * H or target != points[i - 1][3] or t - kept[-1][0] >= 3 * H
+                or moved(sg, kept[-1][1], "0.001") or moved(temp, kept[-1][2], "0.2")):
+            kept.append((t, sg, temp))
+    return [t for t, *_ in kept]
+
+
+def test_chunks_join_to_the_plain_walk(spark):
+    rng, series = random.Random(6), {}
+    for batch in range(12):
+        t, points = rng.randrange(0, 48 * H), []
+        for _ in range(rng.choice([1, 2, 300, 700])):
+            t += rng.choice([H // 7, H // 3, H, 2 * H, rng.randrange(1, 2 * H)]) if rng.random() > 0.01 else 60 * H
+            points.append((t, rng.choice([None, "1.0500", "1.0505", "1.0510"]), rng.choice([None, "20", "20.1", "20.2"]),
+                           rng.choice([None, "18"]) if rng.random() < 0.02 else "18"))
+        series[batch] = points
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(b, t0 + dt.timedelta(microseconds=t), *map(number, rest)) for b, points in series.items() for t, *rest in points]
+    got = thinned(spark.createDataFrame(rows, SERIES), chunk_days=1).collect()
+    assert set(map(tuple, got)) <= set(rows)
+    for b, points in series.items():
+        assert sorted(r["time_utc"] for r in got if r["batch_id"] == b) == [t0 + dt.timedelta(microseconds=t) for t in _kept(points)]
 
 
 def test_slow_drift_is_kept_only_by_the_heartbeat_and_spikes_are_kept():
