@@ -1,7 +1,5 @@
-"""Structured Streaming versions of ingest, silence alerts, phase alerts and chat commands.
+"""Structured Streaming versions of ingest, silence and phase alerts, preparation alerts and chat commands.
 
-Every stream reads landed files with a fixed schema, keeps its progress in a checkpoint, and
-writes through ``foreachBatch`` into append-only stores keyed so that a replayed micro-batch
-changes nothing. Derived results (alerts, command outcomes) are recomputed from the stores and
-written as a new numbered version, never over the version being read.
+Every stream reads landed files with a fixed schema, keeps its progress in a checkpoint, and commits each
+micro-batch's changes to a ledger under its number, so one that is tried again changes nothing.
 """
