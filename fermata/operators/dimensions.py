@@ -96,8 +96,8 @@ def search_recipes(commands: DataFrame, recipes: DataFrame, k: int = 25) -> Data
     """Up to ``k`` recipes per search term whose lower-cased name contains the lower-cased term.
 
     The substring test becomes an equi-join: each recipe name is indexed by all of its
-    lower-cased substrings, and terms join that index on equality. This avoids comparing every
-    term with every recipe.
+    lower-cased substrings of the terms' lengths, and terms join that index on equality. This avoids
+    comparing every term with every recipe.
     """
     terms = (commands.filter(F.col("action") == "recipes")
              .select(F.trim("search").alias("term")).filter(F.length("term") > 0).distinct()
@@ -105,8 +105,9 @@ def search_recipes(commands: DataFrame, recipes: DataFrame, k: int = 25) -> Data
     names = recipes.select("recipe_id", "name", F.lower("name").alias("_lname"))
     n = F.length("_lname")
     starts = F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("_i")
-    with_start = names.filter(n > 0).select("recipe_id", "name", "_lname", starts)
-    lengths = F.explode(F.sequence(F.lit(1), F.length("_lname") - F.col("_i") + 1)).alias("_l")
+    known = terms.select(F.collect_set(F.length("_needle"))).scalar()
+    with_start = names.filter(n > 0).select("recipe_id", "name", "_lname", known.alias("_known"), starts)
+    lengths = F.explode(F.filter("_known", lambda size: size <= F.length("_lname") - F.col("_i") + 1)).alias("_l")
     index = (with_start.select("recipe_id", "name", "_lname", "_i", lengths)
              .select("recipe_id", "name", F.substring("_lname", F.col("_i"), F.col("_l")).alias("_needle"))
              .distinct())

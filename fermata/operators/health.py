@@ -194,7 +194,11 @@ def silent_sensors(batches: DataFrame, pill_raw: DataFrame, controller_raw: Data
 
 
 def fetch_windows(batches: DataFrame, pill_raw: DataFrame, controller_raw: DataFrame) -> DataFrame:
-    """Per active batch and sensor, where the next telemetry fetch must resume from."""
+    """Per active batch and sensor, where the next telemetry fetch must resume from.
+
+    Readings are counted by device and day first. Batches join those counts for the days after their
+    start, and single readings only on the day they started.
+    """
     active = batches.filter(F.col("status") == "active")
     targets = active.select("batch_id", "start_date", F.lit("pill").alias("sensor"),
                             F.lower("pill_device_id").alias("device_id")).unionByName(
@@ -202,14 +206,18 @@ def fetch_windows(batches: DataFrame, pill_raw: DataFrame, controller_raw: DataF
                       F.lower("temp_controller_device_id").alias("device_id"))
     ).filter(F.col("device_id").isNotNull())
     r = (tagged_raw(pill_raw, controller_raw, measures=False)
-         .select(F.col("sensor").alias("_s"), F.col("device_id").alias("_d"), F.col("time_utc").alias("_t"))
-         .distinct())
-    j = targets.join(r, (F.col("sensor") == F.col("_s")) & (F.col("device_id") == F.col("_d"))
-                     & (F.col("_t") >= F.col("start_date")), "left")
-    agg = j.groupBy("batch_id", "sensor", "device_id", "start_date").agg(
-        F.max("_t").alias("_last"), F.count("_t").alias("n_stored"))
-    return agg.select("batch_id", "sensor", "device_id",
-                      F.coalesce("_last", "start_date").alias("resume_from"), "n_stored")
+         .select(F.col("sensor").alias("_s"), F.col("device_id").alias("_d"), F.col("time_utc").alias("_t"),
+                 utc_day("time_utc").alias("_day")).distinct())
+    days = r.groupBy("_s", "_d", "_day").agg(F.max("_t").alias("_t"), F.count("*").alias("_n"))
+    same = (F.col("sensor") == F.col("_s")) & (F.col("device_id") == F.col("_d"))
+    first = targets.join(r.withColumn("_n", F.lit(1).cast("long")), same & (F.col("_day") == utc_day("start_date"))
+                         & (F.col("_t") >= F.col("start_date")))
+    later = targets.join(days, same & (F.col("_day") > utc_day("start_date")))
+    key = ["batch_id", "sensor"]
+    found = first.select(*key, "_t", "_n").unionByName(later.select(*key, "_t", "_n")).groupBy(*key).agg(
+        F.max("_t").alias("_last"), F.sum("_n").alias("_n"))
+    return targets.join(found, key, "left").select(
+        *key, "device_id", F.coalesce("_last", "start_date").alias("resume_from"), F.coalesce("_n", F.lit(0)).alias("n_stored"))
 
 
 def table_counts(devices_feed: DataFrame, recipe_feed: DataFrame, yeast_feed: DataFrame,
@@ -276,7 +284,7 @@ def constraint_violations(batches: DataFrame, control_log: DataFrame, phase_log:
     for table, raw in (("pill_telemetry", pill_raw), ("controller_telemetry", controller_raw)):
         measures = PILL_MEASURES if table == "pill_telemetry" else CONTROLLER_MEASURES
         k = key_conflicts(raw, measures).filter("conflicting")
-        iso = F.date_format("time_utc", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        iso = F.date_format(F.to_utc_timestamp("time_utc", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         parts.append(k.select(F.lit(table).alias("table_name"), F.lit("conflict").alias("rule"),
                               F.concat_ws("|", "device_id", iso).alias("row_key"), "n_rows"))
     out = parts[0]

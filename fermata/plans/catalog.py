@@ -26,6 +26,7 @@ JOBS = {
     "step_delta": fj.step_delta,
     "target_changes": fj.target_changes,
     "fetch_windows": fj.fetch_windows,
+    "constraint_violations": fj.constraint_violations,
     "duplicate_reading_audit": fj.duplicate_reading_audit,
     "sensor_uptime_daily": fj.sensor_uptime_daily,
     "phase_changes": bj.phase_changes,
@@ -98,6 +99,7 @@ KEYS = {
     "fermentation_steps": ["recipe_id"], "dry_hop_plan": ["recipe_id"],
     "dry_hops_due": ["batch_id", "cutoff", "hop_day"], "apply_batch_commands": ["batch_id"],
     "parse_chat_commands": ["message_id"], "setpoint_log": ["command_id"],
+    "constraint_violations": ["table_name", "rule", "row_key"],
     "late_data_review": ["log_id"], "pace_vs_style": ["batch_id", "day_in"],
     "setpoint_reconciliation": ["device_id", "outcome", "from_at", "log_id"],
 }
