@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from fermata.llm.storage import stored
 
+BLANKS = " \t\r\v\f"  # around a line they don't count, so copies with other line ends are copies
+
 
 def _windows(width: int, most_words: int) -> tuple[Column, Column]:
     """Array of (start, end, h, g): line numbers and two hashes of each window of trimmed lines; and its column ``full``."""
 
     def line_of(line: Column, at: Column) -> Column:
-        return F.struct(at.alias("at"), F.trim(line).alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
+        return F.struct(at.alias("at"), F.trim(line, F.lit(BLANKS)).alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
 
     full = F.filter(F.transform("lines", line_of), lambda x: x["line"] != "")
 
@@ -57,19 +59,19 @@ def repeated_lines(docs: DataFrame, width: int = 3, most_words: int = 50) -> Dat
 def without_repeated_lines(docs: DataFrame, width: int = 3, most_words: int = 50) -> DataFrame:
     """``docs`` with later copies of line windows taken out of ``text``, and the count ``n_removed_lines``.
 
-    Columns other than doc_id and text pass through. A null text stays null; texts with fewer than
+    Columns other than doc_id and text pass through, but for one named ``n_removed_lines``. A null text stays null; texts with fewer than
     ``width`` non-blank lines and at most ``most_words`` words stay as they are; a text of which every
     line goes becomes empty. Rows that repeat a doc_id count as one document and are cut alike; rows
     without a doc_id stay whole.
     """
-    covered = repeated_lines(docs.select("doc_id", "text").filter("doc_id is not null"), width, most_words).select(
-        F.col("doc_id").alias("_doc_id"), F.col("covered").alias("_covered"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_covered")
+    found = repeated_lines(docs.select("doc_id", "text").filter("doc_id is not null"), width, most_words)
+    covered, lines = F.col("found.covered"), F.split("docs.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     text = F.array_join(F.transform(F.array_sort(kept), lambda i: F.get(lines, i)), "\n")
-    return docs.join(covered, docs["doc_id"] == covered["_doc_id"], "left").withColumns({
-        "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(text),
-        "n_removed_lines": F.coalesce(F.size("_covered"), F.lit(0)).cast("long")}).drop("_doc_id", "_covered")
+    text = F.when(covered.isNull(), F.col("docs.text")).otherwise(text).alias("text")
+    columns = [text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns if c != "n_removed_lines"]
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left").select(
+        *columns, F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_removed_lines"))
 
 
 def without_repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
