@@ -26,7 +26,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand elsewhere before; those of which nothing remains go."""
-    cut = without_repeated_lines(docs).filter("n_removed_lines = 0 or trim(text) <> ''")
+    cut = without_repeated_lines(docs).filter((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     size = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", size.cast("long")).select(docs.columns)
 
