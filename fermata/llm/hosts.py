@@ -1,5 +1,8 @@
 """URL filter: hand-written rules first, then a host's reputation from labelled page outcomes.
 
+A page's outcome is good or bad, as the caller labels it; by default a page is bad if its host or path
+holds a word that names unwanted content. Single bad pages of a good host stay, bad hosts go as a whole.
+
 Reputations are empirical-Bayes estimates of a host's share of good pages. The counts of a host are
 shrunk towards its registered domain, those of the domain towards its suffix, and those of the
 suffix towards all pages, with beta-binomial priors whose strength comes from how much the shares
@@ -15,8 +18,11 @@ from pyspark.sql import functions as F
 
 from fermata.llm.storage import stored
 
-#: Public suffixes of two labels under which domains are registered.
-SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.za", "co.in")
+#: Labels that, before a country's two letters, form a suffix under which domains are registered.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "gob", "gov", "go", "ltd", "mil", "ne", "net", "nom", "or", "org", "sch")
+#: Words in a url that name gambling, adult content, and pirated or dubious goods.
+UNWANTED = ("adult", "bet", "bets", "betting", "bingo", "casino", "casinos", "escort", "escorts", "gambling", "jackpot", "payday",
+            "poker", "porn", "roulette", "sex", "slots", "torrents", "viagra", "warez", "xxx")
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,22 @@ def longest_rule(rules: tuple[Rule, ...], field: str) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def domain_and_suffix(host: Column) -> tuple[Column, Column]:
+    """The registered domain of a host and the suffix it stands under; an address is its own domain, without suffix."""
+    name = F.regexp_replace(host, "^.*@|:[0-9]*$", "")
+    address = name.rlike(r"^([0-9.]+|\[.*\])$")
+    last = F.substring_index(name, ".", -2)
+    deep = last.rlike(rf"^({'|'.join(SECOND_LEVEL)})\.[a-z][a-z]$")
+    domain = F.when(address, name).when(deep, F.substring_index(name, ".", -3)).otherwise(last)
+    return domain, F.when(address, "").otherwise(F.regexp_replace(domain, r"^[^.]*\.", ""))
+
+
+def wanted_page() -> Column:
+    """Whether columns host and path hold no unwanted word; null for a page without host."""
+    words = F.lower(F.concat_ws("/", "host", "path"))
+    return F.when(F.col("host") != "", ~words.rlike(rf"(?<![a-z])({'|'.join(UNWANTED)})(?![a-z])"))
+
+
 def _strength(counts: DataFrame) -> float:
     """Strength of the beta prior of the groups' shares, by the method of moments (columns n, good)."""
     share = F.col("good") / F.col("n")
@@ -67,10 +89,8 @@ def reputations(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
     Hosts without outcomes (n = 0) get the estimate of their domain, suffix or all pages. ``upper``
     lies ``bound`` standard deviations of the posterior above the mean. One row per host comes in.
     """
-    last = F.substring_index("host", ".", -2)
-    domain = F.when(last.isin(*SUFFIXES), F.substring_index("host", ".", -3)).otherwise(last)
-    hosts = stored(outcomes.withColumn("domain", domain).withColumn(
-        "suffix", F.expr("substr(domain, instr(domain, '.') + 1)")), "hosts")
+    domain, suffix = domain_and_suffix(F.col("host"))
+    hosts = stored(outcomes.withColumns({"domain": domain, "suffix": suffix}), "hosts")
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     prior = F.lit((total.good or 0) / total.n if total.n else 0.5)
     above = None
@@ -89,18 +109,20 @@ def reputations(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
         "host", share.alias("share"), (share + bound * F.sqrt(share * (1 - share) / (total + 1))).alias("upper"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, least: float = 0.5, good: Column | None = None) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, share, upper.
 
-    The longest fitting rule decides. The pages that rules decide are the labelled outcomes from which
-    the other pages' hosts get their reputation: block if ``upper`` is below ``least``, else allow. A
-    null url and one without ``://`` have an empty host and path, and that empty host's reputation.
-    Repeated rows are judged alike; other columns are ignored.
+    The longest fitting rule decides. Other pages go by their host's reputation: block if ``upper`` is
+    below ``least``, else allow. ``good`` is the labelled outcome of a page (null: unknown), from columns
+    of ``pages``; without it, ``wanted_page`` labels them. A null url and one without ``://`` have an empty
+    host and path, and that empty host's reputation. Repeated rows are judged alike.
     """
     host, path = host_and_path(F.coalesce(F.col("url"), F.lit("")))
-    pages = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
+    labelled = [] if good is None else [good.cast("boolean").alias("good")]
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"), *labelled).withColumns(
         {"rule": longest_rule(rules, "name"), "ruled": longest_rule(rules, "verdict")})
-    outcomes = pages.groupBy("host").agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "allow").alias("good"))
+    outcome = wanted_page() if good is None else F.col("good")
+    outcomes = pages.groupBy("host").agg(F.count(outcome).alias("n"), F.count_if(outcome).alias("good"))
     verdict = F.coalesce("ruled", F.when(F.col("upper") < least, "block").otherwise("allow"))
     return pages.join(reputations(outcomes), "host", "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "share", "upper")
