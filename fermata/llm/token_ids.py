@@ -38,9 +38,15 @@ MOST_WORDS = 1_000_000
 
 @dataclass
 class PerfectHash:
-    """Slots 0 to n - 1 for n distinct 64-bit keys; any other key may get any slot or -1."""
+    """Slots 0 to n - 1 for n distinct 64-bit keys; any other key may get any slot or -1.
 
-    levels: list[np.ndarray]
+    A key's slot is the number of set bits before its own one: those before its block of 64 are stored,
+    so that a lookup takes the same time in a table of any size.
+    """
+
+    sizes: np.ndarray  # bits of each level, a multiple of 64
+    blocks: np.ndarray  # the bits of all levels
+    before: np.ndarray  # set bits before each block
 
     @staticmethod
     def places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -48,22 +54,25 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
-        levels = []
+        levels = [np.zeros(0, bool)]
         while len(keys):
-            places = cls.places(keys, len(levels), size := 2 * len(keys))
+            places = cls.places(keys, len(levels) - 1, size := 64 * -(-len(keys) // 32))
             alone = np.bincount(places, minlength=size) == 1
             levels.append(alone)
             keys = keys[~alone[places]]
-        return cls(levels)
+        blocks = np.packbits(np.concatenate(levels), bitorder="little").view("<u8")
+        counts = np.bitwise_count(blocks).astype(np.int64)
+        return cls(np.array([len(x) for x in levels[1:]], np.int64), blocks, np.cumsum(counts) - counts)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        out, before = np.full(len(keys), -1), 0
-        for level, held in enumerate(self.levels):
-            places = self.places(keys, level, len(held))
-            found = (out < 0) & held[places]
-            ranks = np.cumsum(held)
-            out[found] = before + ranks[places[found]] - 1
-            before += int(ranks[-1])
+        out, waiting, start = np.full(len(keys), -1), np.arange(len(keys)), 0
+        for level, size in enumerate(self.sizes.tolist()):
+            places = start + self.places(keys[waiting], level, size)
+            block, bit = self.blocks[places >> 6], (places & 63).astype(np.uint64)
+            found = (block >> bit) & np.uint64(1) == 1
+            lower = block & ((np.uint64(1) << bit) - np.uint64(1))
+            out[waiting[found]] = (self.before[places >> 6] + np.bitwise_count(lower))[found]
+            waiting, start = waiting[~found], start + size
         return out
 
 
@@ -80,9 +89,7 @@ def index_bytes(keys: np.ndarray, ends: np.ndarray) -> bytes:
            "times": np.zeros(len(distinct), np.int64)}
     for name, values in (("fingerprint", _keys(distinct) >> np.uint64(32)), ("first", first), ("times", times)):
         out[name][slots] = values
-    held = np.concatenate([np.zeros(0, bool), *table.levels])
-    np.savez(buffer := io.BytesIO(), keys=keys, ends=ends, sizes=np.array([len(x) for x in table.levels], np.int64),
-             bits=np.packbits(held), **out)
+    np.savez(buffer := io.BytesIO(), keys=keys, ends=ends, sizes=table.sizes, blocks=table.blocks, before=table.before, **out)
     return buffer.getvalue()
 
 
@@ -93,8 +100,7 @@ class Shard:
         store, at = fs.FileSystem.from_uri(path)
         with store.open_input_file(f"{at}.index") as file:
             self.index = dict(np.load(io.BytesIO(file.read())))
-        bits, cuts = np.unpackbits(self.index["bits"]), np.cumsum(self.index["sizes"])
-        self.table = PerfectHash([x.astype(bool) for x in np.split(bits[:cuts[-1]], cuts[:-1])] if len(cuts) else [])
+        self.table = PerfectHash(*(self.index[x] for x in ("sizes", "blocks", "before")))
         self.ids, self.id_bytes = store.open_input_file(f"{at}.ids"), id_bytes
 
     def documents(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,17 +184,19 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_bytes: int = 2) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode every whole text, write it to ``folder`` in doc_id order, and return the table of shards.
 
     ``tokenizer`` is the path of a file of the tokenizers library, read on the executors, for a
     tokenizer as ``WordEncoder`` needs it. Each document ends with ``end_id``. Null and empty texts
     hold the end id alone; documents without an id come first; repeated ids follow one another.
-    Returns path, id_bytes, first_key, n_docs, n_ids and start (ids in all shards before).
+    An id takes two bytes, or four if the vocabulary needs them. Other columns are not stored. Returns
+    path, id_bytes, first_key, n_docs, n_ids and start (ids in all shards before).
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, lengths = word_encoder(tokenizer), [], []
+        id_bytes = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         store, at = fs.FileSystem.from_uri(path := f"{folder}/{uuid4().hex}")
         store.create_dir(os.path.dirname(at), recursive=True)
         with store.open_output_stream(f"{at}.ids") as out:
@@ -228,7 +236,7 @@ def read_shards(shards: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)],
                                              ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return shards.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.repartition(max(1, shards.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
