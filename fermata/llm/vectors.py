@@ -31,6 +31,7 @@ QUERIES = 512
 BEAM = 32
 AUDITED = 32
 PAIRS = 100_000
+CLOSE = 1 << 24  # cosines held at once while a graph is built
 
 
 @dataclass
@@ -55,8 +56,9 @@ class Graph:
         """Up to NEIGHBOURS near and mutually distant ones of each vector, and as many that chose it."""
         n, near = len(v), min(len(v) - 1, 3 * NEIGHBOURS)
         own = np.full((n, NEIGHBOURS), -1, np.int32)
-        for low in range(0, n if near else 0, 1024):
-            block = np.arange(low, min(n, low + 1024))
+        rows = max(16, min(1024, CLOSE // max(n, 1)))
+        for low in range(0, n if near else 0, rows):
+            block = np.arange(low, min(n, low + rows))
             close = v[block] @ v.T
             close[np.arange(len(block)), block] = -2
             order = np.argpartition(-close, near - 1, axis=1)[:, :near]
@@ -124,7 +126,8 @@ def _links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, r
 
     A query whose links fill half of its beam lies in a dense region, where a graph search would have to
     open most of it: it is compared with the whole shard. The others search again with a wider beam if
-    the audit of their block finds too few of the true links.
+    the audit of their block finds too few of the true links, and are compared with the whole shard if
+    the beam cannot widen.
     """
     loose = least - 1e-4
 
@@ -133,23 +136,27 @@ def _links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, r
         real = np.concatenate([np.zeros(0), *parts]) >= least
         return q[real], k[real]
 
+    def whole(asked: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i in range(0, len(numbers), AUDITED):
+            of, near = np.nonzero(asked[i:i + AUDITED] @ graph.vectors.T >= loose)
+            yield sure(numbers[i + of], near)
+
     for low in range(0, len(queries), QUERIES):
         waiting, beam = np.arange(low, min(len(queries), low + QUERIES)), BEAM
         while len(waiting):
             asked = queries[waiting].astype(np.float32)
             q, k = graph.search(asked, beam, loose)
             full = 2 * np.bincount(q, minlength=len(waiting)) > beam
-            dense = np.flatnonzero(full)
-            for i in range(0, len(dense), AUDITED):
-                some = dense[i:i + AUDITED]
-                of, near = np.nonzero(asked[some] @ graph.vectors.T >= loose)
-                yield sure(waiting[some[of]], near)
+            yield from whole(asked[full], waiting[full])
             q, k, waiting, asked = (np.cumsum(~full) - 1)[q[~full[q]]], k[~full[q]], waiting[~full], asked[~full]
             step = max(1, len(waiting) // AUDITED)
             truth = (asked[::step] @ graph.vectors.T >= loose).sum()
-            if (q % step == 0).sum() >= recall * truth or beam >= len(graph.vectors):
+            if (q % step == 0).sum() >= recall * truth:
                 yield sure(waiting[q], k)
                 break
+            if beam >= len(graph.vectors):
+                yield from whole(asked, waiting)
+                break
             beam *= 4
 
 
@@ -163,15 +170,17 @@ def _unit(column: pa.Array) -> np.ndarray:
 def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.98) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest vec_id reachable by links), kept.
 
-    ``vectors`` has vec_id and embedding, of one length. Vectors that are null, zero, or hold null or
-    non-finite components link with nothing. Equal vectors are searched once and link with each other.
+    ``vectors`` has vec_id and embedding. Vectors that are null, zero, or hold null or non-finite
+    components link with nothing, nor do those of another length than most. Equal vectors are searched
+    once and link with each other.
     Recall is audited, so a few links may be missing; every reported one is real.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
                     " and exists(embedding, x -> x <> 0)")
     vectors = stored(vectors.withColumn("embedding", F.when(usable, F.col("embedding"))), "vectors")
-    distinct = stored(vectors.filter("embedding is not null and vec_id is not null").groupBy("embedding").agg(
+    usual = vectors.filter("embedding is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    distinct = stored(vectors.filter("vec_id is not null").filter(F.size("embedding") == (usual.n if usual else 0)).groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct")
     shards = max(SHARDS, -(-distinct.count() // SHARD_ROWS))
     own = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
@@ -213,7 +222,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.98
                         graph = Graph.build(exact.astype(np.float32), names)
                     yield answer(part.filter(pa.array(asks)))
 
-    found = stored(both.repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
+    found = stored(both.repartitionById(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
         link, "a long, b long, n long"), "vector-links")
     counts = found.filter("b is null").groupBy("a").agg(F.sum("n").alias("n"))
     roots = components(found.filter("b is not null").select("a", "b"))
