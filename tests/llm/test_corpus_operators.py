@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fermata.llm import hosts, jaccard, lines, links, quality, secrets, templates, token_ids, toxicity, unigram, vectors
 
@@ -111,6 +112,7 @@ def test_token_ids_come_back_by_key(spark, frame, tmp_path):
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     assert sorted(token_ids.PerfectHash.build(keys).slots(keys).tolist()) == list(range(5000))
+    assert token_ids.PerfectHash.build(keys[:0]).slots(keys).tolist() == [-1] * 5000
 
 
 @needs_tokenizers
@@ -153,6 +155,27 @@ def test_url_rules_and_reputations(frame):
     assert hosts.judge_urls(frame([], "page_id long, url string")).count() == 0
 
 
+def test_hosts_of_unwanted_pages_are_blocked_as_a_whole(frame):
+    urls = [f"http://good{i % 5}.example.net/en/{i}" for i in range(60)] + [f"http://m.casino-x.example.net:8080/{i}" for i in range(12)]
+    urls += ["http://good1.example.net/poker", "http://alphabets.example.net/a", "http://10.0.0.7/a", "http://shop.co.uk/a", "http://[::1]:80/"]
+    got = {r.page_id: r.verdict for r in hosts.judge_urls(frame(list(enumerate(urls)), "page_id long, url string"), rules=()).collect()}
+    assert {urls[i].split("/")[2] for i, v in got.items() if v == "block"} == {"m.casino-x.example.net:8080"}
+    assert len(got) == len(urls) and sum(v == "block" for v in got.values()) == 12
+
+
+def test_given_outcomes_decide_a_reputation(frame):
+    rows = [(i, f"http://{'ab'[i % 2]}.example.com/{i}", None if i > 60 else i % 2 == 0) for i in range(80)]
+    got = hosts.judge_urls(frame(rows, "page_id long, url string, fine boolean"), rules=(), good=F.col("fine")).collect()
+    assert all((r.verdict == "allow") == (r.page_id % 2 == 0) for r in got)
+
+
+def test_domains_and_suffixes(frame):
+    names = {"a.b.example.com": ("example.com", "com"), "x.shop.co.uk:81": ("shop.co.uk", "co.uk"), "u@10.0.0.7:8": ("10.0.0.7", ""),
+             "localhost": ("localhost", "localhost"), "": ("", ""), "[::1]:80": ("[::1]", "")}
+    got = frame([(n,) for n in names], "host string").select("host", *hosts.domain_and_suffix(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == names
+
+
 def test_quality_and_toxicity_on_held_out_rows(frame):
     # Invented junk and insults for this test.
     docs, labels = [], []
@@ -194,7 +217,21 @@ def test_reworded_benchmark_items_are_found(frame):
             None, "", item.replace("gives 3", "gives 9").replace("5 kg", "9 km")]
     got = templates.leaked_items(frame([(i, t, "en", "") for i, t in enumerate(docs)], DOC), frame([(1, item), (2, None), (3, "short")], "item_id long, text string"))
     found = {r.doc_id: r.reworded for r in got.collect()}
-    assert found[0] is False and found[1] is True and 2 not in found and 3 not in found
+    assert found == {0: False, 1: True}
+
+
+def test_repeated_values_must_stay_repeated(frame):
+    item = "there are 3 apples in the first box and 3 apples in the second box but 5 pears outside"
+    docs = [item, item.replace("3", "7").replace("5", "8"), item.replace("3", "4", 1), item.replace("5", "3")]
+    got = templates.leaked_items(frame(list(enumerate(docs)), "doc_id long, text string"), frame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == {0, 1}
+
+
+def test_short_benchmark_items_are_found_as_they_stand(frame):
+    docs = ["so: what is 3 plus 4? nobody knows", "what is 3 plus 5", "what is 3", "What is 3 plus 4", None, ""]
+    items = [(1, "What is 3 plus 4?"), (2, None), (3, ""), (4, "knows")]
+    got = templates.leaked_items(frame(list(enumerate(docs)), "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert rows_of(got, "doc_id", "item_id", "reworded") == [(0, 1, False), (0, 4, False), (3, 1, False)]
 
 
 def test_similar_vectors_equal_brute_force(frame):
@@ -209,3 +246,20 @@ def test_similar_vectors_equal_brute_force(frame):
     assert sum(got[i].n_links for i in range(242)) >= 0.95 * true.sum()
     assert all(got[i].n_links <= true[i] for i in range(242))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(242, 246))
+
+
+def test_links_stay_in_a_shard_of_large_groups_of_near_copies():
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(100, 32))
+    v = np.repeat(centers, 60, axis=0) + rng.normal(size=(6000, 32)) * 0.05
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    graph = vectors.Graph.build(v.astype(np.float32), np.arange(6000))
+    found = sum(len(q) for q, _ in vectors._links(graph, v, v[::10], 0.9, 0.98))
+    assert found >= 0.98 * (v[::10] @ v.T >= 0.9).sum()
+
+
+def test_vectors_of_another_length_link_with_nothing(frame):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0]), (4, []), (None, [1.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(frame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got[1] == (1, 1) and got[2] == (1, 1) and got[3] == (0, 3) and got[4] == (0, 4)
+    assert vectors.similar_vectors(frame([], "vec_id long, embedding array<double>")).count() == 0
