@@ -1,30 +1,36 @@
 """Document quality by co-training: a text-content and a metadata classifier teach each other.
 
-Both are logistic regressions over a few dense features. They start from labelled documents. In each
-round either classifier labels the unlabelled documents that it is surest of, and these train the
-other one. Labelled documents kept aside then calibrate each view and weigh the two together.
+Both are logistic regressions over a few dense features: one sees only the text, the other only the
+record's language, source and size. They start from labelled documents. In each round either classifier
+scores all unlabelled documents and labels those that it is surest of, and these train the other one.
+Labelled documents kept aside then calibrate each view and weigh the two together.
 
-Only the fit uses samples, of a size that parameters bound; the result scores every document.
+Only the labelled documents are a sample, of a size that a parameter bounds; every document is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fermata.llm.labelled import odds_ratio, sample_by_class
+from fermata.llm.storage import stored
 from fermata.llm.words import chunks, text_bytes, words
 
-CONTENT = ("distinct_words", "repeats_last_word", "word_length", "words_without_letters", "words_ending_in_marks", "upper_words")
-METADATA = ("characters", "lines", "line_length", "upper_share", "mark_share", "digit_share", "english", "german", "french", "spanish")
+LANGUAGES = ("en", "de", "fr", "es")
+SOURCES = 16
 ROUNDS = 5
-GROWTH = 100
+GROWTH = 100  # documents that either view labels in a round
+SURE = 3.0  # log odds from which a view counts as sure
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 UPPER = np.isin(np.arange(256), range(65, 91))
 DIGIT = np.isin(np.arange(256), range(48, 58))
@@ -32,7 +38,10 @@ MARK = ~(LETTER | DIGIT | np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]))
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """What the words of each text are like, one row per text; zeros for a text without words."""
+    """What the words, lines and characters of each text are like, one row per text.
+
+    The first feature, the share of distinct words, is 0 only for a text without words.
+    """
     found = words(texts)
     n = np.diff(found.bounds)
     safe, text = np.maximum(n, 1), np.repeat(np.arange(len(n)), n)
@@ -51,23 +60,25 @@ def content_features(texts: pa.Array) -> np.ndarray:
     new[1:] = (found.hashes[order][1:] != found.hashes[order][:-1]) | (text[1:] != text[:-1])
     letters, length = bytes_of(LETTER), found.ends - found.starts
     ends_in_mark = MARK[found.data[found.ends - 1]] if len(text) else np.zeros(0, bool)
-    return np.stack([share(new), share(again), share(length) / 10, share(letters == 0), share(ends_in_mark),
-                     share((letters > 1) & (bytes_of(UPPER) == letters))], axis=1)
-
-
-def metadata_features(texts: pa.Array, languages: pa.Array) -> np.ndarray:
-    """Size, layout and language of each record, one row per text."""
     data, offsets = text_bytes(texts)
-    size = np.diff(offsets)
+    size = np.maximum(np.diff(offsets), 1)
 
     def count(table: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets])
 
     lines = count(np.arange(256) == 10) + 1
-    safe = np.maximum(size, 1)
+    return np.stack([share(new), share(again), share(length) / 10, share(letters == 0), share(ends_in_mark),
+                     share((letters > 1) & (bytes_of(UPPER) == letters)), np.log(lines), np.log1p(size / lines),
+                     count(UPPER) / size, count(MARK) / size, count(DIGIT) / size], axis=1)
+
+
+def metadata_features(languages: pa.Array, sources: pa.Array, sizes: pa.Array) -> np.ndarray:
+    """Language, source (one of SOURCES groups by hash) and size of each record, one row each; no text is read."""
     language = np.array([x or "" for x in languages.to_pylist()], object)
-    return np.stack([np.log1p(size), np.log(lines), np.log1p(size / lines), count(UPPER) / safe, count(MARK) / safe,
-                     count(DIGIT) / safe, *[(language == x).astype(float) for x in ("en", "de", "fr", "es")]], axis=1)
+    group = np.array([-1 if x is None else crc32(x.encode()) % SOURCES for x in sources.to_pylist()], np.int64)
+    size = pc.fill_null(sizes.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False)
+    return np.stack([np.log1p(np.maximum(size, 0)), *[(language == x).astype(float) for x in LANGUAGES],
+                     *[(group == x).astype(float) for x in range(SOURCES)]], axis=1)
 
 
 @dataclass
@@ -107,26 +118,28 @@ class CoTrained:
     together: Logistic
 
     @classmethod
-    def fit(cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-            share: float) -> CoTrained:
-        """``labelled`` and ``pool`` hold both views' features of the same documents; ``share`` of all documents is good."""
-        shift = np.log(odds_ratio(share, y.mean()))
-        aside = np.arange(len(y)) % 4 == 0
+    def fit(cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, share: float,
+            surest: Callable[[tuple[Logistic, Logistic], float, list[int]], Pseudo]) -> CoTrained:
+        """``labelled`` holds both views' features of the same documents; ``share`` of all documents is good.
+
+        ``surest(views, shift, used)`` returns the unlabelled documents that either view is surest of.
+        """
+        shift = float(np.log(odds_ratio(share, y.mean())))
+        aside, used = np.arange(len(y)) % 4 == 0, []
         own = [[x[~aside] for x in labelled] for _ in range(2)]  # what each classifier learns from
-        targets, free = [y[~aside], y[~aside]], np.ones(len(pool[0]), bool)
+        targets = [y[~aside], y[~aside]]
         for turn in range(ROUNDS + 1):
             views = tuple(Logistic.fit(own[v][v], targets[v]) for v in range(2))
             if turn == ROUNDS:
                 break
+            found = surest(views, shift, used)
+            if not len(found.keys):
+                break
             for teacher, pupil in ((0, 1), (1, 0)):
-                logits = np.where(free, views[teacher].logit(pool[teacher]) + shift, 0.0) if len(free) else np.zeros(0)
-                good = max(1, int(GROWTH * share))
-                order = np.argsort(logits)
-                sure = np.concatenate([order[:GROWTH - good + 1], order[-good:]]) if len(order) > GROWTH else order[:0]
-                sure = np.unique(sure[np.abs(logits[sure]) > 3])
-                own[pupil] = [np.concatenate([own[pupil][v], pool[v][sure]]) for v in range(2)]
-                targets[pupil] = np.concatenate([targets[pupil], logits[sure] > 0])
-                free[sure] = False
+                taught = found.teacher == teacher
+                own[pupil] = [np.concatenate([own[pupil][v], found.features[v][taught]]) for v in range(2)]
+                targets[pupil] = np.concatenate([targets[pupil], found.good[taught]])
+            used.extend(found.keys.tolist())
         together = Logistic.fit(np.stack([v.logit(x[aside]) for v, x in zip(views, labelled)], 1), y[aside])
         together.weights[-1] += shift
         return cls(views, together)
@@ -136,47 +149,101 @@ class CoTrained:
         return 1 / (1 + np.exp(-self.together.logit(logits)))
 
 
+@dataclass
+class Pseudo:
+    """Documents labelled by one view for the other: keys, the view that was sure, its label, and both views' features."""
+
+    keys: np.ndarray
+    teacher: np.ndarray
+    good: np.ndarray
+    features: tuple[np.ndarray, np.ndarray]
+
+
+def _metadata(batch: pa.RecordBatch) -> np.ndarray:
+    """Metadata of a batch of records; columns that it lacks count as null."""
+    kinds = {"lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    return metadata_features(*(batch.column(c).cast(kind) if c in batch.schema.names else pa.nulls(batch.num_rows, kind)
+                               for c, kind in kinds.items()))
+
+
 def _features(docs: DataFrame) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            both = [content_features(batch.column("text")), metadata_features(batch.column("text"), batch.column("lang"))]
-            yield pa.RecordBatch.from_arrays([batch.column("good"), *[pa.array(x.tolist(), pa.list_(pa.float64())) for x in both]],
-                                             ["good", "content", "metadata"])
+            both = [pa.array(x.tolist(), pa.list_(pa.float64())) for x in (content_features(batch.column("text")), _metadata(batch))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *both], ["doc_id", "content", "metadata"])
+
+    record = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *record).mapInArrow(
+        features, "doc_id long, content array<double>, metadata array<double>")
 
-    return docs.select("good", F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(
-        features, "good int, content array<double>, metadata array<double>")
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _surest(pool: DataFrame, views: tuple[Logistic, Logistic], shift: float, used: list[int], share: float) -> Pseudo:
+    """Of all rows of ``pool``, those that either view is surest of: GROWTH in all per view, split by ``share``.
+
+    Each task passes on no more rows than can be among them.
+    """
+    most = {1: max(1, round(GROWTH * share)), 0: max(1, round(GROWTH * (1 - share)))}
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {(teacher, good): None for teacher in (0, 1) for good in (0, 1)}
+        for batch in batches:
+            free = batch.filter(pa.array(~np.isin(batch.column("doc_id").to_numpy(), used)))
+            for teacher, name in enumerate(("content", "metadata")):
+                logits = views[teacher].logit(_matrix(free.column(name), len(views[teacher].mean))) + shift
+                for good in (0, 1):
+                    sure = logits if good else -logits
+                    best = np.lexsort((free.column("doc_id").to_numpy(), -sure))[:most[good]]
+                    rows = pa.Table.from_batches([free.take(pa.array(best[sure[best] > SURE]))])
+                    rows = rows.append_column("sure", pa.array(sure[best[sure[best] > SURE]]))
+                    if held[teacher, good] is not None:
+                        rows = pa.concat_tables([held[teacher, good], rows]).sort_by([("sure", "descending"), ("doc_id", "ascending")])
+                    held[teacher, good] = rows.slice(0, most[good])
+        for (teacher, good), rows in held.items():
+            if rows is not None and len(rows):
+                rows = rows.append_column("teacher", pa.array(np.full(len(rows), teacher, np.int32)))
+                yield from rows.append_column("good", pa.array(np.full(len(rows), good, np.int32))).combine_chunks().to_batches()
+
+    best = stored(pool.mapInArrow(pick, "doc_id long, content array<double>, metadata array<double>, sure double, teacher int, good int"), "surest")
+    parts = [best.filter((F.col("teacher") == teacher) & (F.col("good") == good)).orderBy(F.desc("sure"), "doc_id").limit(n)
+             for teacher in (0, 1) for good, n in most.items()]
+    rows = reduce(DataFrame.union, parts).toPandas().sort_values(["teacher", "good", "sure", "doc_id"])
+    return Pseudo(rows.doc_id.to_numpy(np.int64), rows.teacher.to_numpy(), rows.good.to_numpy(float),
+                  tuple(np.array(rows[c].tolist()).reshape(-1, len(v.mean)) for c, v in zip(("content", "metadata"), views)))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 4000) -> CoTrained | None:
-    """Fit on at most ``most`` labelled documents, drawn per class, and ``most`` unlabelled ones, whose ids hash lowest.
+    """Fit on at most ``most`` labelled documents, drawn per class, and the surest of all unlabelled ones.
 
     ``labels`` has doc_id and quality (0 or 1); null labels don't count, and of several for one id the
     lowest counts. Returns None unless at least eight documents of either class have labels.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
     sample, share = sample_by_class(docs, known, "good", most)
-    other = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    other = other.join(F.broadcast(sample), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    chosen = docs.select("doc_id", "text", "lang").join(F.broadcast(sample.union(other)), "doc_id")
-    rows = _features(chosen).toPandas()
-    known = rows.good.notna().to_numpy()
-    y = rows.good[known].to_numpy(float)
+    rows = _features(docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")).join(F.broadcast(sample), "doc_id").toPandas()
+    y = rows.good.to_numpy(float)
     if min((y == 0).sum(), (y == 1).sum()) < 8:
         return None
     content, metadata = (np.array(rows[c].tolist()) for c in ("content", "metadata"))
-    order = np.lexsort((*metadata[known].T, *content[known].T, y))  # the same folds for any order of rows
-    return CoTrained.fit((content[known][order], metadata[known][order]), y[order], (content[~known], metadata[~known]), share)
+    order = np.lexsort((*metadata.T, *content.T, y))  # the same folds for any order of rows
+    pool = stored(_features(docs).filter("doc_id is not null").join(known, "doc_id", "left_anti"), "unlabelled")
+    return CoTrained.fit((content[order], metadata[order]), y[order], share,
+                         lambda views, shift, used: _surest(pool, views, shift, used, share))
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` with ``quality`` (probability of being good) and ``keep`` (at least ``least``).
 
     Every document is scored. Null, empty and blank texts get 0 and are not kept. Without enough
-    labels to learn from, quality is null and all other documents are kept. Columns named quality or
-    keep are replaced; repeated rows are scored alike.
+    labels to learn from, quality is null and all other documents are kept. Metadata comes from columns
+    lang, source and n_chars, as far as ``docs`` has them. Columns named quality or keep are replaced;
+    repeated rows are scored alike.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
-    docs = docs.drop("quality", "keep").withColumns({"text": F.col("text").cast("string"), "lang": F.col("lang").cast("string")})
+    docs = docs.drop("quality", "keep").withColumn("text", F.col("text").cast("string"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -185,7 +252,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Data
             if model.value is None:
                 quality, keep = pa.array(np.where(blank, 0.0, np.nan), from_pandas=True), ~blank
             else:
-                values = np.where(blank, 0, model.value.score(content, metadata_features(batch.column("text"), batch.column("lang"))))
+                values = np.where(blank, 0, model.value.score(content, _metadata(batch)))
                 quality, keep = pa.array(values), ~blank & (values >= least)
             yield pa.RecordBatch.from_arrays([*batch.columns, quality, pa.array(keep)], [*batch.schema.names, "quality", "keep"])
 
@@ -195,4 +262,4 @@ def with_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Data
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every row of ``documents``, learned from ``labels``."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "labels"))
-    return with_quality(docs.select("doc_id", "text", "lang"), labels).drop("text", "lang")
+    return with_quality(docs, labels).select("doc_id", "quality", "keep")

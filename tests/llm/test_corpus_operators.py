@@ -206,7 +206,7 @@ def test_rare_classes_are_learned_from_all_labels(frame):
     toxic, good = toxicity.train(frame_docs, known, most=120), quality.train(frame_docs, known, most=120)
     texts = pa.array([text for _, text, _, _ in docs])
     severe = toxic.above(toxicity.Sparse.of(texts))[:, 0] >= 0.3
-    kept = good.score(quality.content_features(texts), quality.metadata_features(texts, pa.array(["en"] * len(docs)))) >= 0.5
+    kept = good.score(quality.content_features(texts), quality.metadata_features(pa.array(["en"] * len(docs)), *[pa.nulls(len(docs), t) for t in (pa.string(), pa.int64())])) >= 0.5
     assert np.mean(severe == (np.arange(1200) % 40 == 0)) > 0.99
     assert np.mean(kept == (np.arange(1200) % 40 != 1)) > 0.99
 
