@@ -22,7 +22,7 @@ def small_broadcasts(spark):
     spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("job", [sj.batch_progress])
+@pytest.mark.parametrize("job", [sj.batch_progress, sj.stuck_fermentation])
 def test_a_grid_is_not_sent_whole_to_the_driver(spark, data_root, small_broadcasts, job):
     lines = plan(job(spark, f"{data_root}/sf0.1"))
     sent = [lines[i + 1:i + 5] for i, line in enumerate(lines) if "BroadcastExchange" in line]
