@@ -1,5 +1,7 @@
 """What large tables would move: plans are read here, not run."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def test_a_grid_is_not_sent_whole_to_the_driver(spark, data_root, small_broadcas
     assert not [part for part in sent if any("Generate explode" in line for line in part)]
 
 
+def test_the_fallback_gap_sums_up_readings_before_they_are_dealt_out(spark, sf0001):
+    lines = plan(sj.fallback_gap(spark, sf0001))
+    assert not [line for line in lines if re.search(r"Window \[.*\], \[batch_id#\d+L?, cutoff#\d+\]", line)]
+
+
 def test_the_latest_by_rank_may_have_become_known_long_before(spark):
     events = spark.createDataFrame([("a", ts(0), ts(-10)), ("a", ts(300), ts(-500))], "ek string, known timestamp, at timestamp")
     probes = spark.createDataFrame([("a", ts(310))], "pk string, pt timestamp")
