@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fermata.operators.batches import add_series
 from fermata.operators.timejoin import HOUR, asof
+from fermata.plans import batch_jobs as bj
 from fermata.plans import snapshot_jobs as sj
 from tests.test_timejoin import ts
 
@@ -36,6 +38,24 @@ def test_the_fallback_gap_sums_up_readings_before_they_are_dealt_out(spark, sf00
     assert not [line for line in lines if re.search(r"Window \[.*\], \[batch_id#\d+L?, cutoff#\d+\]", line)]
 
 
+@pytest.mark.parametrize("job", [bj.pill_series, bj.controller_series])
+def test_series_are_gathered_by_device_and_not_by_cutoff(spark, sf0001, job):
+    gathered = [line for line in plan(job(spark, sf0001)) if "collect_list" in line]
+    assert gathered and not [line for line in gathered if re.search(r"keys=\[[^]]*cutoff#", line)]
+
+
+def test_all_series_are_added_in_one_join_and_keep_rows_without_devices(spark):
+    grid = spark.createDataFrame([(1, ts(0), ts(60), "p", "c"), (2, ts(0), ts(60), None, "c"), (3, ts(0), ts(60), None, None)],
+                                 "batch_id long, start_date timestamp, cutoff timestamp, pill_id string, controller_id string")
+    pill = spark.createDataFrame([("p", ts(5), 1.05, 20.0, 90.0), ("p", ts(90), 1.04, 20.0, 90.0)],
+                                 "device_id string, time_utc timestamp, gravity_sg double, temperature_c double, battery_percent double")
+    fridge = spark.createDataFrame([("c", ts(50), 19.0, 18.0), ("c", ts(10), 19.5, 18.0)],
+                                   "device_id string, time_utc timestamp, temperature_c double, target_temperature_c double")
+    rows = {r.batch_id: r for r in add_series(grid, pill, fridge).collect()}
+    assert {k: [e.t for e in r.pill_series] for k, r in rows.items()} == {1: [ts(5)], 2: [], 3: []}
+    assert {k: [e.t for e in r.controller_series] for k, r in rows.items()} == {1: [ts(10), ts(50)], 2: [ts(10), ts(50)], 3: []}
+
+
 def test_the_latest_by_rank_may_have_become_known_long_before(spark):
     events = spark.createDataFrame([("a", ts(0), ts(-10)), ("a", ts(300), ts(-500))], "ek string, known timestamp, at timestamp")
     probes = spark.createDataFrame([("a", ts(310))], "pk string, pt timestamp")
