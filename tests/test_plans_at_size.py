@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fermata.operators import reports
 from fermata.operators.batches import add_series
 from fermata.operators.timejoin import HOUR, asof
 from fermata.plans import batch_jobs as bj
@@ -44,6 +45,23 @@ def test_series_are_gathered_by_device_and_not_by_cutoff(spark, sf0001, job):
     assert gathered and not [line for line in gathered if re.search(r"keys=\[[^]]*cutoff#", line)]
 
 
+def test_context_points_are_gathered_by_batch_and_not_by_cutoff(spark):
+    texts = ["beer_name", "recipe_name", "style_name", "yeast_name"]
+    numbers = ["recipe_og", "recipe_fg", "recipe_fermentation_temp_c", "yeast_min_temp_c", "yeast_max_temp_c",
+               "yeast_min_attenuation", "yeast_max_attenuation", "stable_gap_c", "stable_gap_points", "fallback_gap_c",
+               "fallback_gap_points", "pill_stale_hours"]
+    change = "control_series array<struct<t:timestamp,old:string,new:string,by:string,remark:string>>"
+    snap = spark.createDataFrame([(1, ts(60), *[None] * 16, []), (1, ts(180), *[None] * 16, [])], ", ".join(
+        ["batch_id long, cutoff timestamp", *[f"{c} string" for c in texts], *[f"{c} double" for c in numbers], change]))
+    points = spark.createDataFrame([(1, ts(120), 1.02, 20.0, 19.0), (1, ts(30), 1.05, 21.0, 19.0)],
+                                   "batch_id long, time_utc timestamp, sg double, temp double, target double")
+    text = reports.context_text(snap, points)
+    assert not [line for line in plan(text) if "collect_list" in line and re.search(r"keys=\[[^]]*cutoff#", line)]
+    shown = {r.cutoff: r.context.split("Readings:\n")[1].split("\n") for r in text.collect()}
+    assert [len(shown[ts(60)]), len(shown[ts(180)])] == [1, 2]
+    assert shown[ts(180)][0] == shown[ts(60)][0] and "SG 1.0500" in shown[ts(60)][0]
+
+
 def test_all_series_are_added_in_one_join_and_keep_rows_without_devices(spark):
     grid = spark.createDataFrame([(1, ts(0), ts(60), "p", "c"), (2, ts(0), ts(60), None, "c"), (3, ts(0), ts(60), None, None)],
                                  "batch_id long, start_date timestamp, cutoff timestamp, pill_id string, controller_id string")
