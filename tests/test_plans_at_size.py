@@ -10,6 +10,7 @@ from fermata.operators.batches import add_series
 from fermata.operators.timejoin import HOUR, asof
 from fermata.plans import batch_jobs as bj
 from fermata.plans import snapshot_jobs as sj
+from fermata.plans.inputs import Inputs
 from tests.test_timejoin import ts
 
 
@@ -39,6 +40,17 @@ def test_the_fallback_gap_sums_up_readings_before_they_are_dealt_out(spark, sf00
     assert not [line for line in lines if re.search(r"Window \[.*\], \[batch_id#\d+L?, cutoff#\d+\]", line)]
 
 
+def test_the_settled_gap_pairs_readings_once_and_not_for_each_cutoff(spark, sf0001):
+    neighbours = [line for line in plan(sj.stable_gap(spark, sf0001)) if "Generate explode" in line and "_lb#" in line]
+    assert neighbours and not [line for line in neighbours if "cutoff#" in line]
+
+
+def test_shared_results_are_stored_by_column(spark, sf0001):
+    kept = Inputs(spark, sf0001, materialize=True).keep(spark.range(3).withColumn("other", F.lit("x")))
+    assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
+    assert {r.id for r in kept.select("id").collect()} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("job", [bj.pill_series, bj.controller_series])
 def test_series_are_gathered_by_device_and_not_by_cutoff(spark, sf0001, job):
     gathered = [line for line in plan(job(spark, sf0001)) if "collect_list" in line]
