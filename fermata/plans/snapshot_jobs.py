@@ -87,10 +87,11 @@ def fallback_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def estimate_beer_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Stale-pill flag and beer temperature estimated from the fridge plus the fallback gap."""
-    inp = Inputs(spark, root)
-    return ft.estimate_beer_temperature(ft.pill_staleness(inp.grid, inp.pill),
-                                        ft.fallback_gap(inp.grid, inp.pill, inp.controller),
-                                        ft.latest_values(inp.grid, inp.pill, inp.controller))
+    inp = Inputs(spark, root, materialize=True)
+    known = inp.keep(ft.latest_readings(inp.grid, inp.pill, inp.controller))
+    return ft.estimate_beer_temperature(ft.pill_staleness(inp.grid, inp.pill, known),
+                                        ft.fallback_gap(inp.grid, inp.pill, inp.controller, known=known),
+                                        ft.latest_values(inp.grid, inp.pill, inp.controller, known))
 
 
 def gap_comparison(spark: SparkSession, root: str) -> DataFrame:
