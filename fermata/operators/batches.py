@@ -17,7 +17,7 @@ from fermata.functions.expr import (DEC, MICROS_PER_DAY, add_micros, days_betwee
                                     hours_between, micros, normalize_phase)
 from fermata.operators.features import KEY, TEN_MINUTES, controller_side, pill_side
 from fermata.operators.thinning import thinned
-from fermata.operators.timejoin import HOUR, asof, band_pairs, in_window, nearest
+from fermata.operators.timejoin import HOUR, asof, band_pairs, in_range, in_window, nearest
 
 DAY = 24 * HOUR
 
@@ -30,7 +30,7 @@ def range_end(ranges: DataFrame):
 def batch_readings(ranges: DataFrame, pill: DataFrame) -> DataFrame:
     """Pill readings inside each batch's own range, as ``p_*`` columns plus batch columns."""
     r = ranges.withColumn("range_end", range_end(ranges))
-    return in_window(r, "pill_id", "start_date", "range_end", pill_side(pill), "p_dev", "p_t", bucket=DAY)
+    return in_range(r, "pill_id", "start_date", "range_end", pill_side(pill), "p_dev", "p_t")
 
 
 # ---- series ---------------------------------------------------------------------------------

@@ -91,3 +91,13 @@ def test_the_latest_by_rank_may_have_become_known_long_before(spark):
     probes = spark.createDataFrame([("a", ts(310))], "pk string, pt timestamp")
     found = asof(probes, "pk", "pt", events, "ek", "known", {"x": (None, [])}, bucket=HOUR, rank="at")
     assert found.select(F.col("x.t")).first()[0] == ts(-10)
+
+
+def test_readings_of_a_day_stay_together_when_cleaned(spark, sf0001):
+    dealt = [line for line in plan(Inputs(spark, sf0001).pill) if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 1 and "_day#" in dealt[0] and "time_utc#" not in dealt[0]
+
+
+def test_readings_are_not_dealt_out_to_find_their_batch(spark, sf0001):
+    lines = plan(bj.gap_profile(spark, sf0001))
+    assert not [line for line in lines if "Generate explode" in line or "_gb#" in line]

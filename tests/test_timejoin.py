@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fermata.operators.timejoin import HOUR, asof, band_pairs, in_window, nearest
+from fermata.operators.timejoin import HOUR, asof, band_pairs, in_range, in_window, nearest
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -95,3 +95,12 @@ def test_in_window_and_band_pairs_match_brute_force(spark):
     want = sorted((lk, lt, e[1]) for lk, lt, _ in events[::5] for e in events
                   if e[0] == lk and abs((e[1] - lt).total_seconds()) <= 600)
     assert got == want
+
+
+def test_in_range_finds_the_same_events_as_in_window(spark):
+    ranges = spark.createDataFrame([("a", ts(0), ts(100)), ("a", ts(101), ts(5000)), ("b", ts(9), ts(3)), (None, ts(0), ts(9))],
+                                   "gk string, lo timestamp, hi timestamp")
+    ev = _events(spark, [("a", ts(0), 1.0), ("a", ts(100), 2.0), ("a", ts(4000), 3.0), ("b", ts(5), 4.0), (None, ts(5), 5.0)])
+    found, expected = in_range(ranges, "gk", "lo", "hi", ev, "ek", "et"), in_window(ranges, "gk", "lo", "hi", ev, "ek", "et")
+    assert found.columns == expected.columns and found.count() == 3
+    assert sorted(found.collect()) == sorted(expected.collect())
