@@ -9,6 +9,7 @@ from fermata.operators import reports
 from fermata.operators.batches import add_series
 from fermata.operators.timejoin import HOUR, asof
 from fermata.plans import batch_jobs as bj
+from fermata.plans import learn_jobs as lj
 from fermata.plans import snapshot_jobs as sj
 from fermata.plans.inputs import Inputs
 from tests.test_timejoin import ts
@@ -101,3 +102,16 @@ def test_readings_of_a_day_stay_together_when_cleaned(spark, sf0001):
 def test_readings_are_not_dealt_out_to_find_their_batch(spark, sf0001):
     lines = plan(bj.gap_profile(spark, sf0001))
     assert not [line for line in lines if "Generate explode" in line or "_gb#" in line]
+
+
+def test_the_phase_model_looks_at_the_readings_once(spark, sf0001, monkeypatch):
+    looks = []
+
+    def features(inp, grid, no_lookahead):
+        looks.append(grid)
+        return grid.withColumns({"pill_temp": F.lit(1.0), "current_target": F.lit(1.0)})
+
+    monkeypatch.setattr(lj.aj, "analysis_features", features)
+    monkeypatch.setattr(lj.learn, "phase_model", lambda labelled, rows: (rows.withColumn("predicted_phase", F.lit("lag")), None))
+    assert lj.phase_model(spark, sf0001).count() == Inputs(spark, sf0001).grid.count()
+    assert len(looks) == 1
