@@ -11,6 +11,7 @@ from fermata.operators.timejoin import HOUR, asof
 from fermata.plans import batch_jobs as bj
 from fermata.plans import learn_jobs as lj
 from fermata.plans import snapshot_jobs as sj
+from fermata.plans import verdict_jobs as vj
 from fermata.plans.inputs import Inputs
 from tests.test_timejoin import ts
 
@@ -104,6 +105,11 @@ def test_readings_are_not_dealt_out_to_find_their_batch(spark, sf0001):
     assert not [line for line in lines if "Generate explode" in line or "_gb#" in line]
 
 
+def test_guards_need_no_pill_readings_for_the_setpoint(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(vj.ft, "latest_values", None)
+    assert vj._guarded(Inputs(spark, sf0001, materialize=True)).count() > 0
+
+
 def test_the_phase_model_looks_at_the_readings_once(spark, sf0001, monkeypatch):
     looks = []
 
